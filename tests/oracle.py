@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 def _norm(v):
     if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
