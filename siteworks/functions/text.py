@@ -16,11 +16,11 @@ from pyspark.sql.functions import pandas_udf
 
 # Edge characters trimmed from translatable strings: space, tab, CR, LF, NUL,
 # vertical tab, NBSP, and the literal entity '&nbsp;'.
-EDGE_RUN = r"(?:[ \t\r\n\x00\x0B ]|&nbsp;)+"
+EDGE_RUN = r"(?:[ \t\r\n\x00\x0B\xA0]|&nbsp;)+"
 
 # Characters that alone do not make a string worth translating: the blanks
 # above, U+FFFD, digits and this punctuation: . , / ` ~ ! @ # $ € £ % ^ & * ( ) : ; - _ = + [ ] { } \ | ? < > ' "
-NON_TEXT_CLASS = r"[ \t\r\n\x00\x0B �0-9.,/`~!@#$€£%^&*():;\-_=+\[\]{}\\|?<>'\"]"
+NON_TEXT_CLASS = r"[ \t\r\n\x00\x0B\xA0\x{FFFD}0-9.,/`~!@#$\x{20AC}\x{A3}%^&*():;\-_=+\[\]{}\\|?<>'\"]"
 
 
 def full_trim(c: Column) -> Column:
