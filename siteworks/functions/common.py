@@ -44,3 +44,8 @@ def rank_small(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     :func:`siteworks.functions.ordering.global_rank`.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def epoch_seconds(c: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock (``timestamp_ntz``) value."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteworks.functions.common import ntz
+from siteworks.functions.common import epoch_seconds, ntz
 from siteworks.functions.ordering import global_rank
 
 PUBLISHED = "publish"
@@ -243,7 +243,7 @@ def expire_keys(options: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     Returns (remaining options, removed names).  A timeout row's value is
     its expiry in epoch seconds.
     """
-    cutoff = F.unix_timestamp(ntz(as_of).cast("string"), "yyyy-MM-dd HH:mm:ss")
+    cutoff = epoch_seconds(ntz(as_of))
     timeouts = options.filter(reduce(lambda a, b: a | b, [F.col("name").startswith(p) for p in TIMEOUT_PREFIXES]))
     expired = timeouts.filter(F.coalesce(F.col("value").try_cast("bigint") < cutoff, F.lit(False)))
     guarded = F.regexp_replace(F.col("name"), "_timeout_", "_")
@@ -293,7 +293,7 @@ def cleanup_report(posts: DataFrame, post_meta: DataFrame, comments: DataFrame,
               .agg(F.sum(F.greatest(F.col("_o") - revision_keep, F.lit(0))).alias("n")))
     orphan_meta = post_meta.join(posts.select(F.col("id").alias("post_id")), "post_id", "left_anti") \
         .agg(F.count(F.lit(1)).alias("n"))
-    cutoff = F.unix_timestamp(ntz(as_of).cast("string"), "yyyy-MM-dd HH:mm:ss")
+    cutoff = epoch_seconds(ntz(as_of))
     rows = [
         ("revisions", excess),
         ("orphan_post_meta", orphan_meta),
