@@ -376,3 +376,21 @@ def match_networks(views: DataFrame, networks: list[str]) -> DataFrame:
     hits = (keyed.join(F.broadcast(block_df), ["version", "plen", "hi", "lo"])
             .groupBy("ip").agg(F.min_by("network", "idx").alias("network")))
     return uv.join(hits, "ip", "inner").select("view_id", "ip", "network")
+
+
+def poll_status(polls: DataFrame, as_of) -> DataFrame:
+    """Open, pause, close or before_open_from per poll at ``as_of``.
+
+    ``polls`` holds (form_id, status, open_from, open_until).  A paused or
+    closed setting wins; otherwise the time bounds decide (both bounds count
+    as open); an unknown status is open.
+    """
+    from siteworks.functions.common import ntz
+
+    t = ntz(as_of)
+    state = (F.when(F.col("status") == "pause", F.lit("pause"))
+             .when(F.col("status") == "close", F.lit("close"))
+             .when(F.col("open_from").isNotNull() & (t < F.col("open_from")), F.lit("before_open_from"))
+             .when(F.col("open_until").isNotNull() & (t > F.col("open_until")), F.lit("close"))
+             .otherwise(F.lit("open")))
+    return polls.select("form_id", state.alias("state"))
