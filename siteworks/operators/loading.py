@@ -37,17 +37,28 @@ def row_reason(name: str, df: DataFrame) -> Column:
     return reason
 
 
-def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a raw table into (accepted distinct rows, rejected rows with ``reason``)."""
+def tag_rows(name: str, df: DataFrame) -> DataFrame:
+    """Every input row with its rejection ``reason`` (null when accepted)."""
     key = PRIMARY_KEYS[name]
-    cols = df.columns
     conflicts = (df.filter(F.col(key).isNotNull()).distinct().groupBy(key)
                  .agg(F.count(F.lit(1)).alias("_versions")).filter(F.col("_versions") > 1)
                  .select(key, F.lit(True).alias("_conflict")))
-    tagged = (df.join(conflicts, key, "left")
-              .withColumn("reason", F.coalesce(row_reason(name, df),
-                                               F.when(F.col("_conflict"), F.lit("conflicting_copies"))))
-              .drop("_conflict"))
-    accepted = tagged.filter(F.col("reason").isNull()).select(*cols).distinct()
-    rejected = tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
-    return accepted, rejected
+    return (df.join(conflicts, key, "left")
+            .withColumn("reason", F.coalesce(row_reason(name, df),
+                                             F.when(F.col("_conflict"), F.lit("conflicting_copies"))))
+            .drop("_conflict"))
+
+
+def accepted_rows(tagged: DataFrame, cols: list[str]) -> DataFrame:
+    """Accepted rows, exact repeats written once, in the declared columns."""
+    return tagged.filter(F.col("reason").isNull()).select(*cols).distinct()
+
+
+def rejected_rows(tagged: DataFrame, cols: list[str]) -> DataFrame:
+    return tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
+
+
+def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a raw table into (accepted distinct rows, rejected rows with ``reason``)."""
+    tagged = tag_rows(name, df)
+    return accepted_rows(tagged, df.columns), rejected_rows(tagged, df.columns)

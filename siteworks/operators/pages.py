@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from siteworks.functions import html_rewrite
-from siteworks.functions.urls import url_parts
+from siteworks.functions.common import spread
+from siteworks.functions.urls import with_url_parts
 
 
 @functools.cache
@@ -21,7 +22,7 @@ def _minify_udf(keep: tuple[str, ...]):
 
 def minify_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Minified HTML per page with the bytes before, after and saved."""
-    out = pages.select("page_id", "html", _minify_udf(tuple(keep))(F.col("html")).alias("minified"))
+    out = spread(pages.select("page_id", "html")).select("page_id", "html", _minify_udf(tuple(keep))(F.col("html")).alias("minified"))
     return out.select("page_id", "minified", F.octet_length("html").cast("bigint").alias("bytes_before"),
                       F.octet_length("minified").cast("bigint").alias("bytes_after"),
                       (F.octet_length("html") - F.octet_length("minified")).cast("bigint").alias("bytes_saved"))
@@ -41,8 +42,8 @@ def rewrite_urls(pages: DataFrame, cdn_hosts: tuple[str, ...]) -> DataFrame:
     """Rewrite each page: its own-host links to HTTPS, assets to CDN hosts, relative CSS
     URLs rebased; and the page URL itself to HTTPS with a trailing slash added to
     query-less URLs unless the slashed URL already exists (a self-join on the URL set)."""
-    parts = pages.select("page_id", "url", "html", url_parts(F.col("url")).alias("u"))
-    body = (parts.select("page_id", "html", F.col("u.host").alias("host"), F.col("u.path").alias("path"))
+    parts = with_url_parts(pages.select("page_id", "url", "html"), "url")
+    body = (spread(parts.select("page_id", "html", F.col("u.host").alias("host"), F.col("u.path").alias("path")))
             .mapInPandas(_rewrite_batches(tuple(cdn_hosts)), "page_id bigint, html string"))
     https = F.regexp_replace(F.col("url"), "^(?i)http://", "https://")
     slashed = F.concat(https, F.lit("/"))
@@ -68,5 +69,5 @@ def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def explode_blocks(docs: DataFrame) -> DataFrame:
     """One row per block (and per top-level freeform chunk) of each document."""
-    return docs.select("doc_id", "text").mapInPandas(
+    return spread(docs.select("doc_id", "text")).mapInPandas(
         _explode, "doc_id bigint, path string, name string, attrs string, inner_html string")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +117,11 @@ def load_booking_tables_job(spark: SparkSession, location: str) -> DataFrame:
     folder = job_folder(spark, "load_booking_tables")
     reports = []
     for name in loading.BOOKING_TABLES:
-        accepted, rejected = loading.validate_table(name, t[name])
-        clean = write_table(accepted, f"{folder}/clean/{name}")
-        bad = write_table(rejected, f"{folder}/quarantine/{name}")
+        tagged = loading.tag_rows(name, t[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        # The clean table and the quarantine both come from one validation pass.
+        clean = write_table(loading.accepted_rows(tagged, t[name].columns), f"{folder}/clean/{name}")
+        bad = write_table(loading.rejected_rows(tagged, t[name].columns), f"{folder}/quarantine/{name}")
+        tagged.unpersist()
         read = t[name].agg(F.count(F.lit(1)).alias("rows_read"))
         written = read_written(spark, clean).agg(F.count(F.lit(1)).alias("rows_written"))
         rej = read_written(spark, bad).agg(F.count(F.lit(1)).alias("rows_rejected"))
