@@ -394,3 +394,29 @@ def poll_status(polls: DataFrame, as_of) -> DataFrame:
              .when(F.col("open_until").isNotNull() & (t > F.col("open_until")), F.lit("close"))
              .otherwise(F.lit("open")))
     return polls.select("form_id", state.alias("state"))
+
+
+def client_ips(requests: DataFrame, trusted_proxies: list[str], proxy_header: str = "x_cluster_client_ip") -> DataFrame:
+    """The client address of each request and its 128-bit value.
+
+    ``requests`` has request_id, remote_addr, client_ip, x_real_ip,
+    x_forwarded_for and ``proxy_header``.  The first valid address of: the
+    proxy header (only when the remote address is a trusted proxy),
+    Client-IP, X-Real-IP, the first X-Forwarded-For entry; else the remote
+    address.  Candidate strings are parsed once per distinct value.
+    """
+    trusted = F.col("remote_addr").isin(trusted_proxies) if trusted_proxies else F.lit(False)
+    cands = F.array(
+        F.struct(F.lit(1).alias("i"), F.when(trusted, F.trim(F.col(proxy_header))).alias("v")),
+        F.struct(F.lit(2).alias("i"), F.trim("client_ip").alias("v")),
+        F.struct(F.lit(3).alias("i"), F.trim("x_real_ip").alias("v")),
+        F.struct(F.lit(4).alias("i"), F.trim(F.split("x_forwarded_for", ",")[0]).alias("v")),
+        F.struct(F.lit(5).alias("i"), F.trim("remote_addr").alias("v")))
+    long = requests.select("request_id", F.explode(cands).alias("c")).select("request_id", "c.i", "c.v") \
+        .filter(F.col("v").isNotNull() & (F.col("v") != ""))
+    parsed = long.select("v").distinct().select("v", ipf.parse_ip(F.col("v")).alias("p")).filter(F.col("p").isNotNull())
+    best = (long.join(parsed, "v").groupBy("request_id")
+            .agg(F.min_by(F.struct("v", "p"), F.col("i")).alias("b")))
+    return (requests.select("request_id").join(best, "request_id", "left")
+            .select("request_id", F.col("b.v").alias("client_ip"), F.col("b.p.version").alias("version"),
+                    F.when(F.col("b").isNotNull(), ipf.hex128(F.col("b.p"))).alias("value")))

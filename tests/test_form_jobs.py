@@ -115,3 +115,17 @@ def test_match_networks_brute_force(spark, sf001):
                 want[v.view_id] = name
                 break
     assert got == want
+
+
+def test_client_ips(spark):
+    rows = [(1, "10.0.0.1", "203.0.113.9", None, None, "198.51.100.1, 10.0.0.1"),
+            (2, "10.0.0.2", "203.0.113.9", "bogus", "2001:db8::1", None),
+            (3, "192.0.2.7", None, None, None, "unknown, 1.1.1.1"),
+            (4, "not-an-ip", None, None, None, None)]
+    df = spark.createDataFrame(rows, "request_id bigint, remote_addr string, x_cluster_client_ip string, "
+                                     "client_ip string, x_real_ip string, x_forwarded_for string")
+    got = {r.request_id: (r.client_ip, r.version, r.value) for r in forms.client_ips(df, ["10.0.0.1"]).collect()}
+    assert got[1] == ("203.0.113.9", 4, f"{int(ipaddress.ip_address('203.0.113.9')):032x}")
+    assert got[2][0] == "2001:db8::1" and got[2][1] == 6
+    assert got[3][0] == "192.0.2.7"
+    assert got[4] == (None, None, None)

@@ -76,3 +76,12 @@ def test_search_is_literal(spark):
 def test_memory_ranks_are_dense(spark, sf001):
     rows = rows_of(tj.translation_memory_job(spark, sf001))
     assert all(1 <= r[3] <= 3 for r in rows)
+
+
+@pytest.mark.parametrize("common_df", [1, 2, 5])
+def test_memory_bound_is_exact(spark, sf001, common_df):
+    d = spark.read.parquet(f"{sf001}/dictionary.parquet").filter(F.col("lang") == "de_DE")
+    candidates = d.filter(F.col("status").isin(1, 2)).groupBy("original").agg(F.min("id").alias("candidate_id"))
+    probes = d.filter(F.col("status") == 0).select(F.col("original").alias("probe")).distinct()
+    got = translation.translation_memory(probes, candidates, 3, common_df=common_df)
+    assert_matches_sql(got, sf001, tj.TRANSLATION_MEMORY_SQL)
