@@ -70,6 +70,11 @@ def update_where(df: DataFrame, values: dict[str, Column], predicate: Column,
     return out.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in values.items()})
 
 
+def purge(df: DataFrame, rule: Column) -> DataFrame:
+    """Rows the rule does not select; a null rule result keeps the row."""
+    return df.filter(~F.coalesce(rule, F.lit(False)))
+
+
 def cancel_stale_pending(appointments: DataFrame, as_of) -> DataFrame:
     """Cancel pending appointments that ended before ``as_of``; idempotent."""
     return update_where(appointments, {"book_status": F.lit("canceled")},

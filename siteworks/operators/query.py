@@ -120,7 +120,11 @@ def status_counts(df: DataFrame, column: str, statuses: list[str]) -> DataFrame:
             .select(F.col(column), F.coalesce("n", F.lit(0)).cast("bigint").alias("entries")))
 
 
-def pivot_attributes(attrs: DataFrame, entity: str, key: str, value: str, seq: str) -> DataFrame:
-    """Attribute rows to one key -> value map per entity; the highest ``seq`` per key wins."""
+def pivot_attributes(attrs: DataFrame, entity: str, key: str, value: str, seq: str,
+                     keys: list[str] | None = None) -> DataFrame:
+    """Attribute rows to one key -> value map per entity (the highest ``seq`` per key wins),
+    or with ``keys`` one column per listed key."""
+    if keys is not None:
+        return attrs.groupBy(entity).pivot(key, keys).agg(F.max_by(F.col(value), F.col(seq)))
     last = attrs.groupBy(entity, key).agg(F.max_by(F.col(value), F.col(seq)).alias(value))
     return last.groupBy(entity).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias("answers"))
