@@ -37,3 +37,28 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(name, F.col("_offset") + F.col("_local") + 1)
             .drop("_pid", "_mid", "_local", "_offset"))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Running total of ``value`` per key in ``order`` (rows up to and including the current one).
+
+    Exact and split for hot keys: rows are range-partitioned by (keys,
+    order), so one key's rows may span several partitions; each (partition,
+    key) slice gets its local running sum, and the totals of the earlier
+    slices of the same key (a table with one row per slice) are added as an
+    offset.  No task holds more than one range partition of a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c) for c in keys + order]
+    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    w = (Window.partitionBy("_pid", *keys).orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_local", F.sum(value).over(w))
+    slices = local.groupBy("_pid", *keys).agg(F.sum(value).alias("_slice"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0))).drop("_slice")
+    return (local.join(offsets, ["_pid", *keys])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_offset"))

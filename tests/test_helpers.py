@@ -54,3 +54,16 @@ def test_paginate_and_latest(spark):
     g = spark.createDataFrame([(1, i) for i in range(5)] + [(2, 9)], "g int, v int")
     top = sorted((r.g, r.v) for r in query.latest_per_group(g, "g", [F.col("v").desc()], 2).collect())
     assert top == [(1, 3), (1, 4), (2, 9)]
+
+
+def test_running_sum_splits_a_hot_key(spark):
+    from siteworks.functions.ordering import running_sum
+
+    rows = [(1 if i % 10 else 2, i, i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = {(r.k, r.t): r.s for r in running_sum(df, ["k"], ["t"], "v", "s", partitions=9).collect()}
+    acc, want = {}, {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        acc[k] = acc.get(k, 0) + v
+        want[(k, t)] = acc[k]
+    assert got == want
