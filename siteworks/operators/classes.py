@@ -2,23 +2,18 @@
 seat admission, availability and rosters.
 
 Seat admission is a state machine per session (a decision depends on the
-seats confirmed so far), so the batch form range-partitions requests by
-session, sorts them by arrival key inside each partition and scans them with
-``mapInPandas``, keeping only the current session's confirmed set in memory.
-Rows whose outcome needs no state (missing fields, bad email, unknown
-session) are decided by plain Column logic before the scan.
+seats confirmed so far); it is defined once in
+:mod:`siteworks.streaming.machines` and runs as a sorted scan in batch and
+with keyed state in a stream.  Rows whose outcome needs no state (missing
+fields, bad email, unknown session) are decided by plain Column logic first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.common import blank, email_key, ntz, rank_small
-from siteworks.functions.fields import EMAIL_PATTERN
+from siteworks.functions.common import ntz, rank_small
 from siteworks.functions.ordering import global_rank
 
 CALENDAR_BLANKS = " \t\r\n\x00\x0b"
@@ -86,80 +81,12 @@ def seat_time_between(requests: DataFrame, sessions: DataFrame) -> DataFrame:
 
 # Seat admission --------------------------------------------------------------
 
-ADMISSION_SCHEMA = ("request_id bigint, session_id bigint, action string, outcome string, email_key string, "
-                    "requested_at timestamp_ntz")
-
-
-def admission_inputs(requests: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Distinct requests with email key, session capacity and the stateless verdict (if any)."""
-    r = requests.dropDuplicates(["request_id"])
-    cap = sessions.select("session_id", F.coalesce("max_capacity", F.lit(1)).alias("capacity"),
-                          F.lit(True).alias("_exists"))
-    key = email_key(F.col("customer_email"))
-    pre = (F.when(F.col("action") != "book", F.lit(None))
-           .when(blank(F.col("customer_name")) | blank(F.col("customer_email")), F.lit("missing"))
-           .when(~key.rlike(EMAIL_PATTERN), F.lit("bad_email"))
-           .when(F.col("_exists").isNull(), F.lit("no_session")))
-    return (r.join(cap, "session_id", "left")
-            .select("request_id", "session_id", "action", "requested_at", key.alias("email_key"),
-                    F.coalesce("capacity", F.lit(1)).alias("capacity"), pre.alias("pre")))
-
-
-def decide_seats(rows: pd.DataFrame, state: dict | None = None) -> tuple[pd.DataFrame, dict]:
-    """Decide a session's requests in (requested_at, request_id) order.
-
-    ``state`` maps session_id -> set of email keys holding a confirmed seat;
-    it is updated in place and returned, so the same function serves the
-    batch scan and the streaming state.
-    """
-    state = {} if state is None else state
-    outcomes = []
-    for sid, action, key, cap, pre in zip(rows["session_id"], rows["action"], rows["email_key"],
-                                          rows["capacity"], rows["pre"]):
-        seats = state.setdefault(int(sid), set())
-        if action == "book":
-            if isinstance(pre, str):
-                outcomes.append(pre)
-            elif len(seats) >= int(cap):
-                outcomes.append("full")
-            elif key in seats:
-                outcomes.append("duplicate")
-            else:
-                seats.add(key)
-                outcomes.append("confirmed")
-        else:
-            if isinstance(key, str) and key in seats:
-                seats.discard(key)
-                outcomes.append("cancelled")
-            else:
-                outcomes.append("ignored")
-    out = pd.DataFrame({"request_id": rows["request_id"], "session_id": rows["session_id"],
-                        "action": rows["action"], "outcome": outcomes, "email_key": rows["email_key"],
-                        "requested_at": rows["requested_at"]})
-    return out, state
-
-
-def _scan_sessions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    state: dict = {}
-    for batch in batches:
-        if batch.empty:
-            continue
-        out, state = decide_seats(batch, state)
-        # Rows arrive grouped by session and sorted, so only the last session can continue.
-        last = int(batch["session_id"].iloc[-1])
-        state = {last: state.get(last, set())}
-        yield out
-
-
 def admit_seats(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Outcome per distinct request: confirmed, duplicate, full, missing, bad_email,
-    no_session, cancelled or ignored."""
-    inputs = admission_inputs(requests, sessions)
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (inputs.repartitionByRange(n, "session_id")
-               .sortWithinPartitions("session_id", "requested_at", "request_id")
-               .select("request_id", "session_id", "action", "email_key", "capacity", "pre", "requested_at"))
-    return ordered.mapInPandas(_scan_sessions, ADMISSION_SCHEMA)
+    no_session, cancelled or ignored (the batch form of the seat-admission machine)."""
+    from siteworks.streaming.jobs import seat_admission_batch
+
+    return seat_admission_batch(requests, sessions)
 
 
 def confirmed_seats(outcomes: DataFrame) -> DataFrame:
