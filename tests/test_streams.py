@@ -111,3 +111,21 @@ def test_seat_stream_restart_adds_nothing_twice(spark, sf001):
     got = jobs.seat_admission_stream(run_once(), sessions).select("request_id", "outcome")
     want = jobs.seat_admission_batch(Tables(spark, sf001)["seat_requests"], sessions).select("request_id", "outcome")
     assert rows_of(got) == rows_of(want)
+
+
+def _split_run(spark, location, table, parts):
+    folder = _split(spark, location, table, parts)
+    run = jobs.StreamRun(spark, folder, table, tempfile.mkdtemp(), max_files_per_trigger=1)
+    run.source = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(folder)
+    return run
+
+
+def test_view_counters_over_many_batches_equal_batch(spark, sf001):
+    got = jobs.form_view_counters_stream(_split_run(spark, sf001, "form_views", 5))
+    assert rows_of(got) == rows_of(jobs.daily_views_batch(Tables(spark, sf001)["form_views"]))
+
+
+def test_rate_limit_over_many_batches_equals_batch(spark, sf001):
+    got = jobs.rate_limit_stream(_split_run(spark, sf001, "form_views", 4), 10)
+    assert rows_of(got) == rows_of(jobs.rate_limit_batch(Tables(spark, sf001)["form_views"], 10))
