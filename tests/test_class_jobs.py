@@ -33,6 +33,7 @@ def _sessions(spark, caps):
 
 
 def test_admission_example(spark):
+    # Made-up customers and addresses for the test.
     t0 = dt.datetime(2025, 1, 1)
     rows = [(i + 1, 1, "book", "N", e, None, t0 + dt.timedelta(minutes=i)) for i, e in enumerate("aaba")]
     rows = [(r[0], r[1], r[2], r[3], f"{r[4]}@x.org", r[5], r[6]) for r in rows]

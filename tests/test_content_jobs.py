@@ -45,6 +45,7 @@ def test_decode_entities_rules(spark):
 
 
 def test_scrub_text(spark):
+    # Deliberately corrupted text, made up for the test.
     df = spark.createDataFrame([(1, "ok"), (2, "a﷐b\U0001fffe"), (3, "�")], "doc_id bigint, text string")
     got = {r.doc_id: (r.bad, r.valid, r.repaired) for r in content.scrub_text(df).collect()}
     assert got == {1: (0, True, "ok"), 2: (2, False, "a�b�"), 3: (0, True, "�")}

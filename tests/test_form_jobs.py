@@ -61,6 +61,7 @@ def test_field_values_examples(spark):
 
 
 def test_filter_emails_modes(spark):
+    # Made-up addresses for the test.
     e = _entries(spark, [(1, 1, False, None, None, None, [("email-1", "a@x.invalid")]),
                          (2, 1, False, None, None, None, [("email-1", "OPSteam@example.org")]),
                          (3, 1, False, None, None, None, [("email-1", "ops@example.org")])])
@@ -118,6 +119,7 @@ def test_match_networks_brute_force(spark, sf001):
 
 
 def test_client_ips(spark):
+    # Made-up requests and addresses (documentation ranges) for the test.
     rows = [(1, "10.0.0.1", "203.0.113.9", None, None, "198.51.100.1, 10.0.0.1"),
             (2, "10.0.0.2", "203.0.113.9", "bogus", "2001:db8::1", None),
             (3, "192.0.2.7", None, None, None, "unknown, 1.1.1.1"),

@@ -30,6 +30,7 @@ def test_job_on_odd_rows(spark, odd, job, sql):
 
 
 def test_cascade_delete_shared_appointment(spark):
+    # Made-up customers and bookings for the test.
     customers = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id bigint, email string")
     appts = spark.createDataFrame([(10,), (11,)], "appointment_id bigint")
     bookings = spark.createDataFrame([(100, 10, 1), (101, 10, 2), (102, 11, 2)],
@@ -79,6 +80,7 @@ def test_match_fields_modes(spark):
 
 
 def test_keyword_search_terms_any_order(spark):
+    # Made-up customers for the test.
     df = spark.createDataFrame([(1, "Zoë", "zoe@example.org"), (2, None, "x@example.org")],
                                "customer_id bigint, first_name string, email string")
     a = query.keyword_search(df, "EXAMPLE.org zoË", ["first_name", "email"]).collect()
