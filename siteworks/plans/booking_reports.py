@@ -9,8 +9,11 @@ the test suite runs them on DuckDB as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteworks.operators import analytics
+from siteworks.session import job_folder
+from siteworks.sources.sinks import read_written, write_table
 from siteworks.sources.tables import Tables
 
 CURRENT = ("2025-01-01 00:00:00", "2025-01-31 23:59:59")
@@ -26,8 +29,21 @@ def primary_agent_job(spark: SparkSession, location: str) -> DataFrame:
     return analytics.primary_agent(Tables(spark, location)["assignments"])
 
 
+def write_facts(facts: DataFrame, path: str) -> str:
+    """Write the fact table partitioned by the month of ``start_date``, so reports over a
+    date range read only the months they touch."""
+    return write_table(facts.withColumn("start_month", F.date_format("start_date", "yyyy-MM")), path,
+                       partition_by=["start_month"])
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    return read_written(spark, path).drop("start_month")
+
+
 def booking_facts_job(spark: SparkSession, location: str) -> DataFrame:
-    return facts_of(Tables(spark, location))
+    """Build the shared fact table and write it partitioned by month."""
+    path = write_facts(facts_of(Tables(spark, location)), f"{job_folder(spark, 'booking_facts')}/facts")
+    return read_facts(spark, path)
 
 
 def performance_report_job(spark: SparkSession, location: str, start=CURRENT[0], end=CURRENT[1],
