@@ -18,7 +18,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     """Append a 1-based ``name`` column giving each row's position in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic.
+    numbering to be deterministic.  The per-partition counts and the
+    numbering read the same range exchange (one subtree used twice, which
+    Spark reuses), so both see the same partition boundaries; a lost
+    executor recomputes map output with that exchange's fixed partitioner.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
