@@ -144,7 +144,11 @@ def validate_entries(entries: DataFrame, rules: list[dict]) -> DataFrame:
 
     ``rules`` is a list of ``{"field", "checks"}`` where checks are tried in
     order and each is one of ``("required",)``, ``("email", max_bytes)``,
-    ``("number", lo, hi)`` (',' removed first), ``("equals", value, error)``.
+    ``("number", lo, hi)`` (',' removed first), ``("equals", value, error)``,
+    ``("max_chars", n)``, ``("max_words", n)``, ``("url",)``,
+    ``("phone", pattern)``, ``("one_of", options)``, ``("rating", max)`` and
+    ``("confirm", other_field)``.  Checks other than ``required`` apply only
+    to present, non-blank values.
     """
     errs = []
     for rule in rules:
@@ -168,6 +172,23 @@ def validate_entries(entries: DataFrame, rules: list[dict]) -> DataFrame:
                 continue
             elif kind == "equals":
                 cond, label = ~F.coalesce(v == F.lit(check[1]), F.lit(False)), check[2]
+            elif kind == "max_chars":
+                cond, label = ~blank(v) & (F.length(v) > check[1]), "too_long"
+            elif kind == "max_words":
+                cond = ~blank(v) & (F.size(F.split(F.trim(v), r"\s+")) > check[1])
+                label = "too_many_words"
+            elif kind == "url":
+                cond, label = ~blank(v) & ~F.trim(v).rlike(r"^(?i)https?://[^\s/$.?#][^\s]*$"), "invalid_url"
+            elif kind == "phone":
+                cond, label = ~blank(v) & ~F.trim(v).rlike(check[1]), "invalid_phone"
+            elif kind == "one_of":
+                cond, label = ~blank(v) & ~F.trim(v).isin(list(check[1])), "invalid_option"
+            elif kind == "rating":
+                r = F.trim(v).try_cast("int")
+                cond = ~blank(v) & ~F.coalesce(F.trim(v).rlike("^[0-9]+$") & r.between(1, check[1]), F.lit(False))
+                label = "invalid_rating"
+            elif kind == "confirm":
+                cond, label = ~blank(v) & ~F.coalesce(v == first_value(check[1]), F.lit(False)), "mismatch"
             else:
                 raise ValueError(f"unknown check {kind}")
             err = F.when(cond, F.lit(label)).otherwise(err)
@@ -209,6 +230,30 @@ def field_values(entries: DataFrame, key: str = "number-1", thousands: str = ","
             .select("entry_id", raw.alias("raw"), parse_number(raw, thousands, decimal).alias("number")))
 
 
+def option_values(entries: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """Numeric value of a choice answer: the sum of the chosen options' weights.
+
+    ``weights`` holds (form_id, option, weight); a multiple-choice answer
+    lists options separated by commas.  Options without a weight count 0.
+    """
+    chosen = (entries.filter(has_key(key))
+              .select("entry_id", "form_id", F.explode(F.split(first_value(key), ",")).alias("option"))
+              .withColumn("option", F.trim("option")))
+    return (chosen.join(weights, ["form_id", "option"], "left").groupBy("entry_id")
+            .agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("value")))
+
+
+def repeated_sum(entries: DataFrame, base_key: str, thousands: str = ",", decimal: str = ".") -> DataFrame:
+    """Sum of a number field over a repeated group: keys ``base_key`` and ``base_key-N``."""
+    import re
+
+    pattern = "^" + re.escape(base_key) + "(-[0-9]+)?$"
+    vals = (entries.select("entry_id", F.explode("fields").alias("f"))
+            .filter(F.col("f.meta_key").rlike(pattern))
+            .select("entry_id", parse_number(F.col("f.meta_value"), thousands, decimal).alias("n")))
+    return vals.groupBy("entry_id").agg(F.sum(F.coalesce("n", F.lit(0.0))).alias("value"))
+
+
 def latest_entries_per_form(entries: DataFrame, k: int) -> DataFrame:
     """The newest k entries of every form (0 keeps all), by date descending then id descending."""
     from siteworks.operators.query import latest_per_group

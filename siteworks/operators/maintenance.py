@@ -82,13 +82,18 @@ def cancel_stale_pending(appointments: DataFrame, as_of) -> DataFrame:
 
 
 def reposition(items: DataFrame, moves: DataFrame, item: str = "service_id",
-               group: str = "service_category_id", position: str = "position") -> DataFrame:
+               group: str = "service_category_id", position: str = "position",
+               new_items: DataFrame | None = None) -> DataFrame:
     """Move items within their group and renumber positions 1..n per group.
 
     ``moves`` holds (item, target) with at most one move per group.  Items
     order by position then id; a moved item is reinserted at its target
-    clamped to 1..n.  Windows are partitioned by group.
+    clamped to 1..n.  ``new_items`` (item, group) are inserted first in their
+    group, before every existing item.  Windows are partitioned by group.
     """
+    if new_items is not None:
+        items = items.select(item, group, position).unionByName(
+            new_items.select(item, group, F.lit(-(2 ** 31)).cast("int").alias(position)))
     w = Window.partitionBy(group).orderBy(F.col(position).asc_nulls_last(), F.col(item))
     ranked = (items.select(item, group, position)
               .withColumn("_r", F.row_number().over(w))

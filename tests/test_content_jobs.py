@@ -150,3 +150,10 @@ def test_sitemap_numbering(spark):
     urls = spark.range(1, 4502).select(F.col("id").alias("page_id"), F.lit("u").alias("url"))
     got = content.sitemap_pages(urls, 2000).groupBy("sitemap").agg(F.count("*").alias("n"), F.max("position").alias("m"))
     assert sorted(tuple(r) for r in got.collect()) == [(1, 2000, 2000), (2, 2000, 2000), (3, 501, 501)]
+
+
+def test_word_level_diff(spark):
+    pairs = spark.createDataFrame([(1, 2, "the cat sat", "the black cat sat down")],
+                                  "old_doc_id bigint, new_doc_id bigint, old_text string, new_text string")
+    r = content.diff_pairs(pairs, level="word").collect()[0]
+    assert (r.added, r.deleted, r.common) == (2, 0, 3)

@@ -131,3 +131,29 @@ def test_client_ips(spark):
     assert got[2][0] == "2001:db8::1" and got[2][1] == 6
     assert got[3][0] == "192.0.2.7"
     assert got[4] == (None, None, None)
+
+
+def test_more_validation_rules(spark):
+    # Made-up answers for the test.
+    e = _entries(spark, [(1, 1, False, None, None, None,
+                          [("text-1", "a b c"), ("url-1", "ftp://x"), ("phone-1", "12ab"), ("pick-1", "z"),
+                           ("rate-1", "6"), ("email-1", "a@b.co"), ("email-2", "a@b.com")]),
+                         (2, 1, False, None, None, None,
+                          [("text-1", "ab"), ("url-1", "https://x.org/a"), ("phone-1", "(555) 123-4567"),
+                           ("pick-1", "x"), ("rate-1", "3"), ("email-1", "a@b.co"), ("email-2", "a@b.co")])])
+    rules = [{"field": "text-1", "checks": [("max_words", 2)]}, {"field": "url-1", "checks": [("url",)]},
+             {"field": "phone-1", "checks": [("phone", r"^[0-9 ()+.-]{7,}$")]},
+             {"field": "pick-1", "checks": [("one_of", ["x", "y"])]}, {"field": "rate-1", "checks": [("rating", 5)]},
+             {"field": "email-2", "checks": [("confirm", "email-1")]}, {"field": "text-1", "checks": [("max_chars", 3)]}]
+    got = sorted((r.entry_id, r.field, r.error) for r in forms.validate_entries(e, rules).collect())
+    assert got == [(1, "email-2", "mismatch"), (1, "phone-1", "invalid_phone"), (1, "pick-1", "invalid_option"),
+                   (1, "rate-1", "invalid_rating"), (1, "text-1", "too_long"), (1, "text-1", "too_many_words"),
+                   (1, "url-1", "invalid_url")]
+
+
+def test_option_weights_and_repeated_groups(spark):
+    e = _entries(spark, [(1, 5, False, None, None, None, [("check-1", "a, b"), ("number-1", "2"), ("number-1-2", "1,5")]),
+                         (2, 5, False, None, None, None, [("check-1", "c"), ("number-1", "x")])])
+    w = spark.createDataFrame([(5, "a", 1.5), (5, "b", 2.0)], "form_id bigint, option string, weight double")
+    assert {r.entry_id: r.value for r in forms.option_values(e, "check-1", w).collect()} == {1: 3.5, 2: 0.0}
+    assert {r.entry_id: r.value for r in forms.repeated_sum(e, "number-1").collect()} == {1: 17.0, 2: 0.0}

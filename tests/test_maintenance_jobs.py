@@ -95,3 +95,11 @@ def test_reposition_positions_are_dense(spark, sf001):
         F.count("*").alias("n"), F.min("position").alias("lo"), F.max("position").alias("hi"),
         F.count_distinct("position").alias("d")).filter("lo != 1 or hi != n or d != n")
     assert bad.count() == 0
+
+
+def test_reposition_inserts_new_items_first(spark):
+    items = spark.createDataFrame([(1, 9, 1), (2, 9, 2)], "service_id bigint, service_category_id bigint, position int")
+    moves = spark.createDataFrame([], "service_id bigint, target int")
+    new = spark.createDataFrame([(3, 9)], "service_id bigint, service_category_id bigint")
+    got = {r.service_id: r.position for r in maintenance.reposition(items, moves, new_items=new).collect()}
+    assert got == {3: 1, 1: 2, 2: 3}
