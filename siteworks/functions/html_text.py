@@ -73,3 +73,9 @@ def noncharacters(text: Column) -> Column:
 
 def repair_noncharacters(text: Column) -> Column:
     return F.regexp_replace(text, NONCHARACTER_CLASS, "\ufffd")
+
+
+def utf8_checks(raw: Column) -> tuple[Column, Column]:
+    """(valid, repaired) for text that arrives as bytes: whether the bytes are valid UTF-8,
+    and the text with each invalid sequence replaced by U+FFFD."""
+    return F.is_valid_utf8(raw), F.make_valid_utf8(raw)

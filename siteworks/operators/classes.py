@@ -68,15 +68,11 @@ def seat_time_between(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """Whole hours, days, 30-day months and 365-day years between request and session start,
     rounding up; computed in integer microseconds."""
     r = requests.select("request_id", "session_id", "requested_at").distinct()
-    j = r.join(sessions.select("session_id", "start_time"), "session_id", "inner")
-    us = F.abs(F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("start_time")))
-
-    def up(unit_seconds: int) -> Column:
-        u = F.lit(unit_seconds * 1_000_000)
-        return ((us + u - 1) / u).cast("bigint")
+    from siteworks.functions.timeunits import time_between
 
-    return j.select("request_id", up(3600).alias("hours"), up(86400).alias("days"),
-                    up(30 * 86400).alias("months"), up(365 * 86400).alias("years"))
+    j = r.join(sessions.select("session_id", "start_time"), "session_id", "inner")
+    a, b = F.col("requested_at"), F.col("start_time")
+    return j.select("request_id", *[time_between(a, b, u).alias(u) for u in ("hours", "days", "months", "years")])
 
 
 # Seat admission --------------------------------------------------------------

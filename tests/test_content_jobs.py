@@ -157,3 +157,13 @@ def test_word_level_diff(spark):
                                   "old_doc_id bigint, new_doc_id bigint, old_text string, new_text string")
     r = content.diff_pairs(pairs, level="word").collect()[0]
     assert (r.added, r.deleted, r.common) == (2, 0, 3)
+
+
+def test_utf8_checks(spark):
+    from siteworks.functions.html_text import utf8_checks
+
+    # Deliberately broken bytes, made up for the test.
+    df = spark.createDataFrame([(bytearray(b"ok"),), (bytearray(b"a\xffb"),)], "raw binary")
+    valid, repaired = utf8_checks(F.col("raw"))
+    got = [(r.v, r.t) for r in df.select(valid.alias("v"), repaired.alias("t")).collect()]
+    assert got == [(True, "ok"), (False, "a�b")]
