@@ -24,6 +24,7 @@ from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -84,20 +85,22 @@ def stream_machine(stream: DataFrame, keys: list[str], order: list[str], machine
         if not parts:
             return
         rows = pd.concat(parts, ignore_index=True)
-        watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms", tz="UTC")
-        et = pd.to_datetime(rows[EVENT_TIME], utc=True)
-        ready = rows[et <= watermark].sort_values(order, kind="mergesort")
-        pending = rows[et > watermark]
+        # Event times travel as epoch microseconds, independent of the session time zone.
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        et = rows["_et_us"].astype("int64")
+        ready = rows[et <= watermark_us].sort_values(order, kind="mergesort")
+        pending = rows[et > watermark_us]
         if len(ready):
             out, mstate = machine.step(mstate, ready.reset_index(drop=True))
             if len(out):
                 yield out
         state.update((pickle.dumps(pending.reset_index(drop=True)), pickle.dumps(mstate)))
         if len(pending):
-            oldest = pd.to_datetime(pending[EVENT_TIME], utc=True).min()
-            state.setTimeoutTimestamp(max(int(oldest.value // 1_000_000), state.getCurrentWatermarkMs() + 1))
+            oldest_ms = int(pending["_et_us"].astype("int64").min() // 1000)
+            state.setTimeoutTimestamp(max(oldest_ms, state.getCurrentWatermarkMs() + 1))
 
-    return stream.groupBy(*keys).applyInPandasWithState(
+    keyed = stream.withColumn("_et_us", F.unix_micros(F.col(EVENT_TIME)))
+    return keyed.groupBy(*keys).applyInPandasWithState(
         fn, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 

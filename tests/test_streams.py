@@ -129,3 +129,18 @@ def test_view_counters_over_many_batches_equal_batch(spark, sf001):
 def test_rate_limit_over_many_batches_equals_batch(spark, sf001):
     got = jobs.rate_limit_stream(_split_run(spark, sf001, "form_views", 4), 10)
     assert rows_of(got) == rows_of(jobs.rate_limit_batch(Tables(spark, sf001)["form_views"], 10))
+
+
+def test_streams_do_not_depend_on_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        counters = sj.form_view_counters_job(spark, sf001)
+        assert_matches_sql(counters, sf001, sj.FORM_VIEW_COUNTERS_SQL)
+        seats = sj.seat_admission_job(spark, sf001).select("request_id", "outcome")
+        want = jobs.seat_admission_batch(Tables(spark, sf001)["seat_requests"], Tables(spark, sf001)["class_sessions"])
+        assert rows_of(seats) == rows_of(want.select("request_id", "outcome"))
+        weeks = sj.mail_weekly_counts_job(spark, sf001)
+        assert_matches_sql(weeks, sf001, sj.MAIL_WEEKLY_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
