@@ -145,3 +145,11 @@ from (select entry_id, date_created, {_FIRST.format(k='name-1')} as name, {_FIRS
         and ({_BACKFILL}) = 'active'
         and len(list_filter(fields, lambda x: coalesce(contains(lower(x.meta_value), 'ka'), false))) > 0)
 """
+
+PIVOT_ENTRY_FIELDS_SQL = """
+with f as (select entry_id, unnest(fields) as f, generate_subscripts(fields, 1) as i from form_entries),
+last as (select entry_id, f.meta_key as k, arg_max(f.meta_value, i) as v from f group by entry_id, f.meta_key),
+m as (select entry_id, map_from_entries(list((k, v))) as answers from last group by entry_id)
+select e.entry_id, coalesce(m.answers, map()) as answers
+from form_entries e left join m on m.entry_id = e.entry_id
+"""

@@ -157,3 +157,7 @@ def test_option_weights_and_repeated_groups(spark):
     w = spark.createDataFrame([(5, "a", 1.5), (5, "b", 2.0)], "form_id bigint, option string, weight double")
     assert {r.entry_id: r.value for r in forms.option_values(e, "check-1", w).collect()} == {1: 3.5, 2: 0.0}
     assert {r.entry_id: r.value for r in forms.repeated_sum(e, "number-1").collect()} == {1: 17.0, 2: 0.0}
+
+
+def test_pivot_matches_sql(spark, sf001):
+    assert_matches_sql(fj.pivot_entry_fields_job(spark, sf001), sf001, fj.PIVOT_ENTRY_FIELDS_SQL)
