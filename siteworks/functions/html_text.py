@@ -65,10 +65,13 @@ def _nonchar_class() -> str:
 
 
 NONCHARACTER_CLASS = _nonchar_class()
+# Every noncharacter lies in one of these two ranges; text with none of them skips the full count.
+NONCHARACTER_RANGES = "[\\x{FDD0}-\\x{FDEF}\\x{FFFE}-\\x{10FFFF}]"
 
 
 def noncharacters(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(NONCHARACTER_CLASS)).cast("bigint")
+    count = F.regexp_count(text, F.lit(NONCHARACTER_CLASS)).cast("bigint")
+    return F.when(text.rlike(NONCHARACTER_RANGES), count).otherwise(F.lit(0).cast("bigint"))
 
 
 def repair_noncharacters(text: Column) -> Column:
