@@ -49,6 +49,11 @@ class StreamRun:
         return watermarked(df, delay, self.control)
 
     def finish(self, result: DataFrame, time_column: str) -> DataFrame:
+        """Replay everything available, signal the end of input and return the sink.
+
+        After the signal the watermark is past every event, so the replay is
+        closed; a live stream runs ``result.writeStream`` on a trigger instead.
+        """
         def start():
             return (result.writeStream.format("parquet").option("path", self.sink)
                     .option("checkpointLocation", self.checkpoint).outputMode("append")
