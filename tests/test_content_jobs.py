@@ -167,3 +167,8 @@ def test_utf8_checks(spark):
     valid, repaired = utf8_checks(F.col("raw"))
     got = [(r.v, r.t) for r in df.select(valid.alias("v"), repaired.alias("t")).collect()]
     assert got == [(True, "ok"), (False, "a�b")]
+
+
+def test_url_parts_match_sql(spark, sf001, odd):
+    for location in (sf001, odd):
+        assert_matches_sql(cj.url_parts_job(spark, location), location, cj.URL_PARTS_SQL)
