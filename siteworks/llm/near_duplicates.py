@@ -116,7 +116,7 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     return stored(both.groupBy("a", "b").agg(F.max("o.shared").alias("shared"), F.min("o.total").alias("total")), "compared")
 
 
-def group_classes(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def group_classes(classes: DataFrame, docs: DataFrame, percent: int, correlated: bool) -> DataFrame:
     """Link similar classes (``node``, ``doc_id``, ``n_shingles``, ``bands``) and give each linked ``node`` its ``root``.
 
     In each bucket of a band all classes are first compared with one hub, so a large group of
@@ -124,7 +124,8 @@ def group_classes(classes: DataFrame, docs: DataFrame, percent: int) -> DataFram
     their hub are then compared with all members of their buckets that they aren't yet grouped
     with, but for those that can't be similar enough: by the sizes of the sets, by their
     distances from the hub, since Jaccard distance is a metric, or by signatures that agree on
-    four standard deviations less than the limit.
+    four standard deviations less than the limit. ``correlated`` signatures, SuperMinHash's, have
+    half the variance of independent ones where sets are smaller than signatures.
     """
     limit = percent / 100
     linked = F.col("shared") * 100 >= F.col("total") * percent
@@ -152,7 +153,11 @@ def group_classes(classes: DataFrame, docs: DataFrame, percent: int) -> DataFram
     x, y = apart.join(facts, "node").alias("x"), others.join(facts, "node").alias("y")
     sizes = F.least("x.n_shingles", "y.n_shingles") >= limit * F.greatest("x.n_shingles", "y.n_shingles")
     near = F.abs(F.col("x.away") - F.col("y.away")) <= 1 - limit + 1e-9
-    agree = _agreement(F.col("x.bands"), F.col("y.bands")) >= limit - 4 * F.sqrt(limit * (1 - limit) / (F.size("x.bands") * BAND_ROWS))
+    registers = F.size("x.bands") * BAND_ROWS
+    variance = limit * (1 - limit) / registers
+    if correlated:
+        variance = variance * F.least(F.lit(1.0), 0.5 + F.greatest("x.n_shingles", "y.n_shingles") / (8 * registers))
+    agree = _agreement(F.col("x.bands"), F.col("y.bands")) >= limit - 4 * F.sqrt(variance)
     # Two texts may share many buckets, and each may be apart in them; once is enough.
     once = ((F.array_intersect(F.slice("x.bands", 1, BANDS), F.slice("y.bands", 1, BANDS))[0] == F.col("x.key"))
             & ((F.col("y.root") == F.col("y.hub_root")) | (F.col("x.node") < F.col("y.node"))))
@@ -175,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75,
     rows = stored(sketches(docs, signatures), "sketches")
     classes = (rows.where("n_shingles > 0").groupBy("node")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    roots = group_classes(stored(classes, "classes"), docs, percent)
+    roots = group_classes(stored(classes, "classes"), docs, percent, signatures is superminhash)
     grouped = (rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
                .withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))
