@@ -49,17 +49,3 @@ def rank_small(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
 def epoch_seconds(c: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall-clock (``timestamp_ntz``) value."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when the input has fewer partitions than the cluster has cores.
-
-    Used before CPU-heavy per-row work (regular expressions, parsing).  A
-    large input already has more file splits than cores and passes through
-    unchanged; a small or unsplittable file (one row group) would otherwise
-    leave all the work to one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

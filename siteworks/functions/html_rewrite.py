@@ -10,11 +10,13 @@ import re
 
 # Elements whose content is never touched by minification.
 PROTECTED = ("script", "style", "pre", "textarea")
-# Block-level tags before which whitespace is removed.
-BLOCK_TAGS = ("address", "article", "aside", "blockquote", "body", "dd", "div", "dl", "dt", "fieldset",
-              "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header",
-              "hr", "html", "li", "link", "main", "meta", "nav", "ol", "p", "section", "table", "tbody", "td",
-              "tfoot", "th", "thead", "title", "tr", "ul")
+# Elements that the HTML standard's rendering section lays out as blocks, list items or table parts,
+# and those of a document's head, before which white space has no effect.
+BLOCK_TAGS = ("html", "body", "address", "blockquote", "center", "dialog", "div", "figure", "figcaption", "footer",
+              "form", "header", "hr", "legend", "main", "p", "search", "article", "aside", "h1", "h2", "h3", "h4",
+              "h5", "h6", "hgroup", "nav", "section", "dir", "dd", "dl", "dt", "menu", "ol", "ul", "li", "table",
+              "caption", "colgroup", "col", "thead", "tbody", "tfoot", "tr", "td", "th", "fieldset", "details",
+              "summary", "head", "title", "base", "link", "meta")
 
 _PROTECT_RE = re.compile(r"<(%s)\b[^>]*>.*?</\1\s*>" % "|".join(PROTECTED), re.I | re.S)
 _COMMENT_RE = re.compile(r"<!--(.*?)-->", re.S)
@@ -83,9 +85,31 @@ def rewrite_html(doc: str | None, site_host: str | None, cdn_hosts: tuple[str, .
     return _CSS_URL_RE.sub(css, text)
 
 
-_BLOCK_RE = re.compile(
-    r"<!--\s+(?P<closer>/)?wp:(?P<ns>[a-z][a-z0-9_-]*/)?(?P<name>[a-z][a-z0-9_-]*)\s+"
-    r"(?P<attrs>\{(?:(?!-->).)*?\}\s+)?(?P<void>/)?-->", re.S)
+_NAME_START = set("abcdefghijklmnopqrstuvwxyz")
+_NAME = _NAME_START | set("0123456789_-")
+
+
+def block_mark(comment: str) -> tuple[str, str | None, str] | None:
+    """What a comment's text says about a block: (name, attributes, "open", "close" or "empty").
+
+    A mark is ``wp:``, the block's name, with a namespace and a slash before it if it isn't a core
+    block, and maybe a JSON object. A slash in front closes the block; one at the end says that
+    it has no content. None for any other comment.
+    """
+    text, kind = comment.strip(), "open"
+    if text.startswith("/"):
+        text, kind = text[1:], "close"
+    elif text.endswith("/"):
+        text, kind = text[:-1], "empty"
+    label, *rest = text.split(None, 1) or [""]
+    prefix, _, name = label.partition(":")
+    parts = name.split("/")
+    if prefix != "wp" or len(parts) > 2 or any(p[:1] not in _NAME_START or not set(p) <= _NAME for p in parts if p) or "" in parts:
+        return None
+    attributes = rest[0].strip() if rest else ""
+    if attributes and not (attributes.startswith("{") and attributes.endswith("}")):
+        return None
+    return name if len(parts) == 2 else f"core/{name}", attributes or None, kind
 
 
 def parse_blocks(doc: str | None) -> list[tuple[str, str | None, str | None, str]]:
@@ -128,22 +152,24 @@ def parse_blocks(doc: str | None) -> list[tuple[str, str | None, str | None, str
     def close(frame: dict) -> None:
         rows.append((frame["path"], frame["name"], frame["attrs"], "".join(frame["html"])))
 
-    for m in _BLOCK_RE.finditer(doc):
+    for m in _COMMENT_RE.finditer(doc):
+        mark = block_mark(m.group(1))
+        if mark is None:
+            continue
         add_html(doc[pos:m.start()])
         pos = m.end()
-        name = (m.group("ns") or "core/") + m.group("name")
-        attrs = m.group("attrs")
+        name, attrs, kind = mark
         if attrs is not None:
             try:
                 attrs = json.dumps(json.loads(attrs), sort_keys=True)
             except ValueError:
                 attrs = None
-        if m.group("closer"):
+        if kind == "close":
             if stack and stack[-1]["name"] == name:
                 close(stack.pop())
             continue
         frame = {"path": new_path(), "name": name, "attrs": attrs, "html": [], "children": 0}
-        if m.group("void"):
+        if kind == "empty":
             close(frame)
         else:
             stack.append(frame)

@@ -47,7 +47,7 @@ def reading_minutes(words: Column, wpm: int) -> tuple[Column, Column, Column]:
 
 def words_of(text: Column) -> Column:
     """Words of text with tags removed: split on blank runs, empty words dropped."""
-    stripped = F.regexp_replace(text, "<[^>]*>", " ")
+    stripped = F.regexp_replace(text, "<[^>]*>", "")
     return F.filter(F.split(stripped, BLANK_CLASS + "+"), lambda w: w != "")
 
 

@@ -5,6 +5,10 @@ task.  :func:`global_rank` instead range-partitions by the sort key, numbers
 rows inside each partition with ``monotonically_increasing_id`` (which is
 consecutive within a partition in iteration order), and adds the running row
 count of the earlier partitions from a tiny per-partition count table.
+
+Range boundaries come from a sample, so two plans over the same rows can cut
+them differently.  The ranged rows are therefore written to the shared folder
+once, and both the numbers and the counts come from those files.
 """
 
 from __future__ import annotations
@@ -12,16 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteworks.session import job_folder
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = job_folder(df.sparkSession, "ranges")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Append a 1-based ``name`` column giving each row's position in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic.  The per-partition counts and the
-    numbering read the same range exchange (one subtree used twice, which
-    Spark reuses), so both see the same partition boundaries; a lost
-    executor recomputes map output with that exchange's fixed partitioner.
+    numbering to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -30,7 +39,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id = (partition index << 33) + row index
-    local = sorted_df.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    local = _written(sorted_df.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -55,7 +64,7 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, na
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c) for c in keys + order]
-    ranged = df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id())
+    ranged = _written(df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()))
     w = (Window.partitionBy("_pid", *keys).orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(w))

@@ -19,7 +19,7 @@ def new_rows(incoming: DataFrame, existing: DataFrame, key: list[str]) -> DataFr
     return incoming.dropDuplicates(key).join(existing.select(*key).distinct(), key, "left_anti")
 
 
-def _target_keys(spark: SparkSession, target: str, key: list[str]) -> DataFrame | None:
+def _target_keys(spark: SparkSession, target: str, incoming: DataFrame, key: list[str]) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target)
@@ -29,12 +29,13 @@ def _target_keys(spark: SparkSession, target: str, key: list[str]) -> DataFrame
     batches = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
     if not batches:
         return None
-    return spark.read.parquet(target).select(*key)
+    # A first batch that stopped midway has left a folder without any file to take the schema from.
+    return spark.read.schema(incoming.schema).parquet(target).select(*key)
 
 
 def append_new(spark: SparkSession, incoming: DataFrame, target: str, key: list[str]) -> DataFrame:
     """Append incoming rows not yet in ``target``; return the rows this batch appended."""
-    keys = _target_keys(spark, target, key)
+    keys = _target_keys(spark, target, incoming, key)
     batch = incoming.dropDuplicates(key) if keys is None else new_rows(incoming, keys, key)
     path = f"{target}/batch={uuid.uuid4().hex[:12]}"
     batch.write.mode("errorifexists").parquet(path)

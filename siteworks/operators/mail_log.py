@@ -15,7 +15,7 @@ from siteworks.functions.common import day, ntz
 def recent_errors(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Error events at or after ``as_of - days`` (no upper bound): one row."""
     cutoff = F.timestamp_add("DAY", F.lit(-days), ntz(as_of))
-    return events.agg(F.count_if((F.col("event_type") == 0) & (F.col("created_at") >= cutoff)).alias("errors"))
+    return events.where((F.col("event_type") == 0) & (F.col("created_at") >= cutoff)).agg(F.count("*").alias("errors"))
 
 
 def query_event_log(events: DataFrame, ids: list[int] | None = None, event_type: int | None = None,

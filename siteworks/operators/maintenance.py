@@ -187,7 +187,8 @@ def resolve_customers(contacts: DataFrame, customers: DataFrame, as_of) -> tuple
               .when(name_differs | phone_differs, F.lit("update"))
               .otherwise(F.lit("keep")))
     decisions = j.select("email_key", F.col("_s.customer_id").alias("customer_id"), action.alias("action"),
-                         F.col("_c.name").alias("_name"), F.col("_c.phone").alias("_phone"))
+                         F.when(F.col("_s").isNull() | name_differs, F.col("_c.name")).alias("_name"),
+                         F.col("_c.phone").alias("_phone"))
 
     inserts = decisions.filter(F.col("action") == "insert")
     top = customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("_max"))
@@ -204,7 +205,8 @@ def resolve_customers(contacts: DataFrame, customers: DataFrame, as_of) -> tuple
                .withColumn("first_name", F.when(F.col("_name").isNotNull() & (F.col("_name") != ""),
                                                 F.try_element_at(first_u, F.lit(1))).otherwise(F.col("first_name")))
                .withColumn("last_name", F.when(F.col("_name").isNotNull() & (F.col("_name") != ""),
-                                               F.try_element_at(first_u, F.lit(2))).otherwise(F.col("last_name")))
+                                               F.coalesce(F.try_element_at(first_u, F.lit(2)), F.col("last_name")))
+                           .otherwise(F.col("last_name")))
                .withColumn("phone", F.coalesce(F.col("_phone"), F.col("phone")))
                .drop("_name", "_phone"))
     upserted = updated.unionByName(new_rows.select(*customers.columns))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from siteworks.functions import html_rewrite
-from siteworks.functions.common import spread
 from siteworks.functions.urls import with_url_parts
 
 
@@ -22,7 +21,7 @@ def _minify_udf(keep: tuple[str, ...]):
 
 def minify_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Minified HTML per page with the bytes before, after and saved."""
-    out = spread(pages.select("page_id", "html")).select("page_id", "html", _minify_udf(tuple(keep))(F.col("html")).alias("minified"))
+    out = pages.select("page_id", "html").select("page_id", "html", _minify_udf(tuple(keep))(F.col("html")).alias("minified"))
     return out.select("page_id", "minified", F.octet_length("html").cast("bigint").alias("bytes_before"),
                       F.octet_length("minified").cast("bigint").alias("bytes_after"),
                       (F.octet_length("html") - F.octet_length("minified")).cast("bigint").alias("bytes_saved"))
@@ -43,14 +42,14 @@ def rewrite_urls(pages: DataFrame, cdn_hosts: tuple[str, ...]) -> DataFrame:
     URLs rebased; and the page URL itself to HTTPS with a trailing slash added to
     query-less URLs unless the slashed URL already exists (a self-join on the URL set)."""
     parts = with_url_parts(pages.select("page_id", "url", "html"), "url")
-    body = (spread(parts.select("page_id", "html", F.col("u.host").alias("host"), F.col("u.path").alias("path")))
+    body = (parts.select("page_id", "html", F.col("u.host").alias("host"), F.col("u.path").alias("path"))
             .mapInPandas(_rewrite_batches(tuple(cdn_hosts)), "page_id bigint, html string"))
     https = F.regexp_replace(F.col("url"), "^(?i)http://", "https://")
     slashed = F.concat(https, F.lit("/"))
     wants_slash = (https.startswith("https://") & ~F.col("url").contains("?") & ~F.col("url").contains("#")
                    & ~https.endswith("/"))
     urls = parts.select("page_id", "url", https.alias("https"), slashed.alias("slashed"), wants_slash.alias("ws"))
-    existing = pages.select(F.col("url").alias("slashed")).distinct().withColumn("_taken", F.lit(True))
+    existing = pages.select(https.alias("slashed")).distinct().withColumn("_taken", F.lit(True))
     final = (urls.join(existing, "slashed", "left")
              .select("page_id", "url", F.when(F.col("ws") & F.col("_taken").isNull(), F.col("slashed"))
                      .otherwise(F.col("https")).alias("new_url")))
@@ -69,5 +68,5 @@ def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def explode_blocks(docs: DataFrame) -> DataFrame:
     """One row per block (and per top-level freeform chunk) of each document."""
-    return spread(docs.select("doc_id", "text")).mapInPandas(
+    return docs.select("doc_id", "text").mapInPandas(
         _explode, "doc_id bigint, path string, name string, attrs string, inner_html string")

@@ -246,7 +246,7 @@ def expire_keys(options: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     cutoff = epoch_seconds(ntz(as_of))
     timeouts = options.filter(reduce(lambda a, b: a | b, [F.col("name").startswith(p) for p in TIMEOUT_PREFIXES]))
     expired = timeouts.filter(F.coalesce(F.col("value").try_cast("bigint") < cutoff, F.lit(False)))
-    guarded = F.regexp_replace(F.col("name"), "_timeout_", "_")
+    guarded = F.regexp_replace(F.col("name"), "^(_site_transient|_transient)_timeout_", "$1_")
     doomed = expired.select(F.col("name")).unionByName(expired.select(guarded.alias("name"))).distinct()
     return options.join(doomed, "name", "left_anti"), doomed
 

@@ -47,6 +47,15 @@ def test_global_rank_matches_row_number(spark):
     assert got == want
 
 
+def test_global_rank_is_gapless_over_many_ranges(spark):
+    """Range boundaries come from a sample; with an extra column and many ranges two plans would differ."""
+    from siteworks.functions.ordering import global_rank
+
+    df = spark.range(0, 300000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("text"))
+    r = global_rank(df, [F.col("k")], partitions=200)
+    assert tuple(r.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()) == (1, 300000, 300000)
+
+
 def test_paginate_and_latest(spark):
     df = spark.range(1, 26).withColumnRenamed("id", "n")
     page = query.paginate(df, [F.col("n").desc()], page=2, size=10).orderBy("position").collect()
