@@ -38,21 +38,17 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     All that stands between letters counts as one word boundary. Long texts are counted in
     blocks, so memory follows the number of distinct n-grams.
     """
+    codes = _letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
+    codes = np.concatenate(([1], codes, [1]))
+    codes = codes[np.concatenate(([True], (codes[1:] != 1) | (codes[:-1] != 1)))]
     found = []
-    text = text or ""
-    for at in range(0, len(text), _BLOCK):
-        # Each block begins two characters early, for the n-grams that cross into it.
-        part = text[max(0, at - 2):at + _BLOCK]
-        codes = _letters()[np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32)]
-        codes = np.concatenate(([1] * (at == 0), codes, [1] * (at + _BLOCK >= len(text)))).astype(np.int64)
-        codes = codes[np.concatenate(([True], (codes[1:] != 1) | (codes[:-1] != 1)))]
-        pairs = (codes[:-1] << _BITS) | codes[1:]
-        found.append(np.unique(np.concatenate((codes[codes != 1], pairs, (pairs[:-1] << _BITS) | codes[2:])),
+    for at in range(0, len(codes), _BLOCK):
+        one, two = codes[at:at + _BLOCK], codes[at:at + _BLOCK + 2]
+        pairs = (two[:-1] << _BITS) | two[1:]
+        found.append(np.unique(np.concatenate((one[one != 1], pairs[:len(one)], (pairs[:-1] << _BITS) | two[2:])),
                                return_counts=True))
     if len(found) == 1:
         return found[0]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
     return grams, np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteworks.llm.texts import stored
@@ -22,6 +24,19 @@ def poisson_steps(mean: float) -> list[float]:
     return steps
 
 
+def poisson_copies(draw: Column, mean: Column) -> Column:
+    """The Poisson variable with the given mean at the place ``draw`` of its distribution, a number in (0, 1)."""
+    @F.pandas_udf("int")
+    def invert(draws: pd.Series, means: pd.Series) -> pd.Series:
+        out = np.zeros(len(draws), np.int32)
+        for value in means.unique():  # one for each source
+            own = (means == value).to_numpy()
+            out[own] = np.searchsorted(poisson_steps(value), draws[own])
+        return pd.Series(out)
+
+    return invert(draw, mean)
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5,
                 epochs: float = 1.0, copy: str | None = None, seed: int = 0) -> DataFrame:
     """Repeat documents so that sources reach their target shares of all characters, in random order.
@@ -48,14 +63,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     all_sizes = docs.agg(F.sum(F.char_length("text")).cast("double").alias("all"))
     targets = sizes.agg(F.sum("target").alias("targets")).crossJoin(all_sizes)  # one row each
     rate = F.col("target") / F.col("targets") * F.col("all") * epochs / F.col("size")
-    steps = F.udf(lambda mean: poisson_steps(mean), "array<double>")
-    rates = stored(sizes.crossJoin(targets).select(name, steps(rate).alias("_mix_steps")), "mixing_rates")
+    rates = stored(sizes.crossJoin(targets).select(name, rate.alias("_mix_rate")), "mixing_rates")
 
-    # 53 bits of the hash make a number in (0, 1); the copies are as many as steps lie below it.
+    # 53 bits of the hash make a number in (0, 1).
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("_mix_steps", lambda step: step < draw))
-    mixed = (docs.withColumn(name, source).join(rates, name).withColumn("_mix_copies", copies).drop(name, "_mix_steps")
-             .where("_mix_copies > 0").withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))))
+    mixed = (docs.withColumn(name, source).join(rates, name)
+             .withColumn("_mix_copies", poisson_copies(draw, F.col("_mix_rate"))).drop(name, "_mix_rate"))
+    copies = F.when(F.col("_mix_copies") > 0, F.sequence(F.lit(1), "_mix_copies"))
+    mixed = mixed.withColumn("_mix_copy", F.explode(copies))
     place = F.xxhash64("doc_id", "_mix_copy", F.lit(seed + 1))
     shuffled = (mixed.withColumn("_mix_place", place).repartition("_mix_place")
                 .sortWithinPartitions(F.xxhash64("_mix_place")))
