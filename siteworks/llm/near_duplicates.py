@@ -109,7 +109,7 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     """The pairs (``a``, ``b``) of classes with the overlap of their full shingle sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sources = classes.select("node", "doc_id").join(ends, "node")
-    # A doc_id that several texts carry would bring them all; only the class's own text has its digest.
+    # A doc_id that different texts share brings all of them, and the most similar ones count.
     texts = stored(docs.select("doc_id", "text").join(sources, "doc_id").select("node", "text"), "candidate_texts")
     left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", overlap(F.col("text_a"), F.col("text_b")).alias("o"))
@@ -176,6 +176,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75,
     document is ``kept``. Texts without words, null ones too, are linked with nothing. Rows that
     repeat a ``doc_id`` each get a row in the result. Equal shingle sets form one class, and only
     classes are compared, so exact copies cost nothing beyond their own signature.
+    Different texts under one ``doc_id`` can't be told apart when links are confirmed, so a link of
+    one of them may count for the other.
     """
     rows = stored(sketches(docs, signatures), "sketches")
     classes = (rows.where("n_shingles > 0").groupBy("node")
