@@ -1,8 +1,8 @@
 """Text quality from weak labels.
 
 Simple heuristics vote good, bad or nothing on each document. Expectation-maximisation estimates how
-often each of them is right from the way they agree (Dawid and Skene, 1979); the resulting
-probabilities train a linear scorer on hashed character n-grams, which then judges every text.
+often each of them is right, on good text and on several kinds of bad text, from the way they agree
+(Dawid and Skene, 1979); the resulting probabilities train a linear scorer on hashed character n-grams, which then judges every text.
 """
 
 from __future__ import annotations
@@ -52,17 +52,24 @@ def votes(text: str | None) -> list[int]:
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """For each heuristic how often its good votes fall on good and on bad text; for each pattern P(good)."""
-    says_good, says_bad = patterns == 1, patterns == -1
-    good = 1 / (1 + np.exp(-patterns.sum(axis=1)))
-    rates = np.zeros((2, patterns.shape[1]))
+    """How often each heuristic's votes are good ones, on good text and on each kind of bad text; for each pattern P(good).
+
+    Texts are bad in different ways, and heuristics for one way see nothing wrong with the others, so each
+    heuristic has a kind of bad text of its own: one on which it votes bad at least half of the time.
+    """
+    says_good, says_bad = (patterns == 1).astype(float), (patterns == -1).astype(float)
+    n = patterns.shape[1]
+    usual = (counts @ says_good + 1) / (counts @ (says_good + says_bad) + 2)
+    kinds = np.column_stack([np.full(len(patterns), 0.3), says_bad])
+    own = np.arange(n)
     for _ in range(rounds):
-        logs = []
-        for k, weight in enumerate((good * counts, (1 - good) * counts)):
-            rates[k] = (weight @ says_good + (1.5, 0.5)[k]) / (weight @ (says_good | says_bad) + 2)
-            logs.append(np.log(weight.sum() + 1) + says_good @ np.log(rates[k]) + says_bad @ np.log(1 - rates[k]))
-        good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-    return rates, good
+        kinds = kinds / kinds.sum(axis=1, keepdims=True)
+        weights = kinds.T * counts
+        rates = (weights @ says_good + 2 * usual) / (weights @ (says_good + says_bad) + 2)
+        rates[own + 1, own] = np.minimum(rates[own + 1, own], 0.5)
+        logs = np.log(weights.sum(axis=1) + 1) + says_good @ np.log(rates).T + says_bad @ np.log(1 - rates).T
+        kinds = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return rates, kinds[:, 0] / kinds.sum(axis=1)
 
 
 def hashed(text: str | None) -> np.ndarray:

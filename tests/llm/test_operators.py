@@ -173,12 +173,36 @@ def test_licences(spark, sf001):
 
 
 def test_weak_labels_recover_accuracies():
+    """Three ways of being bad; the heuristic for each sees nothing wrong with the other two."""
+    r = np.random.default_rng(5)
+    kind = r.choice(4, 20000, p=[0.7, 0.1, 0.1, 0.1])
+    says_good = np.stack([r.random(20000) < np.where(kind == j + 1, 0.1, 0.98) for j in range(3)], axis=1)
+    patterns, place, counts = np.unique(says_good * 2 - 1, axis=0, return_inverse=True, return_counts=True)
+    rates, good = quality.estimate_accuracies(patterns, counts.astype(float))
+    assert np.allclose(rates[0], 0.98, atol=0.05) and np.allclose(np.diag(rates[1:]), 0.1, atol=0.1)
+    assert ((good[place.ravel()] > 0.5) == (kind == 0)).mean() > 0.9
+
+
+def test_weak_labels_of_one_kind_beat_the_heuristics():
     r = np.random.default_rng(5)
     good = r.random(20000) < 0.6
-    votes = np.stack([np.where(r.random(20000) < a, good, ~good) * 2 - 1 for a in (0.9, 0.8, 0.7)], axis=1)
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    rates, _ = quality.estimate_accuracies(patterns, counts.astype(float))
-    assert np.allclose(rates[0], [0.9, 0.8, 0.7], atol=0.05) and np.allclose(1 - rates[1], [0.9, 0.8, 0.7], atol=0.05)
+    votes = np.stack([np.where(r.random(20000) < a, good, ~good) * 2 - 1 for a in (0.8, 0.8, 0.8)], axis=1)
+    patterns, place, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    _, label = quality.estimate_accuracies(patterns, counts.astype(float))
+    assert ((label[place.ravel()] > 0.5) == good).mean() > 0.85
+
+
+def test_quality_agrees_with_held_back_marks(spark, sf001):
+    """The marks only measure; learning sees texts alone."""
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    marks = spark.read.parquet(f"{sf001}/labels.parquet").where("quality is not null")
+    scored = table.select("doc_id", quality.learn_quality(table).score(F.col("text")).alias("q")).join(marks, "doc_id").toPandas()
+    is_good = scored["quality"] == 1
+    for name in ("score", "weak_label"):
+        value = scored["q"].map(lambda q: q[name])
+        ranks = value.rank()
+        auc = (ranks[is_good].sum() - is_good.sum() * (is_good.sum() + 1) / 2) / (is_good.sum() * (~is_good).sum())
+        assert auc > 0.95, name
     assert quality.votes(None) == quality.votes("") == [-1] * 8
 
 
