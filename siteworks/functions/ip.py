@@ -111,3 +111,33 @@ def network_of(cidr: str) -> tuple[int, int, int, int]:
 def anonymized(ip: Column) -> Column:
     """IPv4 keeps /24, IPv6 keeps /64 (the rest zero); null for anything else."""
     return F.when(ip.isNotNull(), F.when(ip["version"] == 4, masked(ip, 24)).otherwise(masked(ip, 64)))
+
+
+_BYTE = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"{_BYTE}(\.{_BYTE}){{3}}"
+_GROUPS = "[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*"
+
+
+def is_ipv4(text: Column) -> Column:
+    """Four decimal numbers from 0 to 255 without leading zeros, and nothing else."""
+    return text.rlike(rf"\A{_IPV4}\z")
+
+
+def is_address(text: Column) -> Column:
+    """IPv4 or IPv6 text without port, brackets, zone or mask; null for null."""
+    # The last two groups of an IPv6 address may be written as IPv4.
+    v6 = F.regexp_replace(text, rf":{_IPV4}\z", ":0:0")
+    groups = F.regexp_count(v6, F.lit("[0-9A-Fa-f]+"))
+    whole = v6.rlike(rf"\A{_GROUPS}\z") & (groups == 8)
+    shortened = v6.rlike(rf"\A({_GROUPS})?::({_GROUPS})?\z") & (groups <= 7)
+    return is_ipv4(text) | whole | shortened
+
+
+def in_ipv4_networks(text: Column, networks: list[str]) -> Column:
+    """True for IPv4 text in one of the CIDR blocks; false for all other text and null."""
+    parts = F.split(text, r"\.")
+    number = sum(F.get(parts, F.lit(i)).try_cast("bigint") * 256 ** (3 - i) for i in range(4))
+    inside = F.lit(False)
+    for network in map(ipaddress.IPv4Network, networks):
+        inside = inside | number.between(int(network.network_address), int(network.broadcast_address))
+    return F.coalesce(is_ipv4(text) & inside, F.lit(False))

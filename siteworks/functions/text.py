@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,8 +34,22 @@ def full_trim(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^" + EDGE_RUN, ""), EDGE_RUN + "$", "")
 
 
+_REFERENCE = re.compile(r"&#(?:[xX]([0-9a-fA-F]+)|([0-9]+));?|&[A-Za-z][A-Za-z0-9]*;?")
+
+
+def _referenced(match: re.Match) -> str:
+    digits, base = (match[1], 16) if match[1] else (match[2], 10)
+    if not digits:
+        return html.unescape(match[0])
+    digits = digits.lstrip("0")
+    code = int(digits or "0", base) if len(digits) < 8 else 0x110000
+    if 0x80 <= code <= 0x9F:
+        return bytes([code]).decode("cp1252", "ignore") or chr(code)
+    return chr(code) if 0 < code < 0xD800 or 0xDFFF < code < 0x110000 else "\ufffd"
+
+
 def _unescape_batch(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+    return s.map(lambda v: _REFERENCE.sub(_referenced, v) if isinstance(v, str) else v)
 
 
 @functools.cache

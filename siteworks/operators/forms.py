@@ -9,6 +9,8 @@ tenth of all views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -361,18 +363,21 @@ def anonymize_ips(entries: DataFrame, policies: DataFrame, default: tuple[int, s
     ``ip_after`` for the masked ones.  Parsing runs once per distinct address.
     """
     e = with_cutoff(entries, policies, default, as_of)
-    before = first_value("_user_ip")
-    e = e.withColumn("_due", past_cutoff() & has_key("_user_ip")).withColumn("ip_before", F.when(F.col("_due"), before))
-    addrs = e.filter("_due").select(F.col("ip_before").alias("_ip")).distinct()
-    masked = addrs.select("_ip", ipf.anonymized(ipf.parse_ip(F.col("_ip"))).alias("_m"))
+    due = F.coalesce(past_cutoff() & has_key("_user_ip"), F.lit(False))
+    e = e.withColumn("_due", due).withColumn("ip_before", F.when(F.col("_due"), first_value("_user_ip"))).drop("_cutoff")
+    known = e.filter("ip_before is not null")
+    masked = known.select(F.col("ip_before").alias("_ip")).distinct() \
+        .select("_ip", ipf.anonymized(ipf.parse_ip(F.col("_ip"))).alias("_m"))
     masked = masked.select(F.col("_ip").alias("ip_before"),
                            ipf.format_ip(F.col("_m.version"), F.col("_m.hi"), F.col("_m.lo")).alias("ip_after"))
-    e = e.join(masked, "ip_before", "left")
+    # Most entries keep their address; they stay out of the join, where they would share the null key.
+    kept = e.filter("ip_before is null").withColumn("ip_after", F.lit(None).cast("string"))
+    e = known.join(masked, "ip_before").select(kept.columns).unionByName(kept)
     new_fields = F.transform("fields", lambda f: F.when(F.col("_due") & (f["meta_key"] == "_user_ip"),
                                                        F.struct(f["meta_key"].alias("meta_key"),
                                                                 F.col("ip_after").alias("meta_value")))
                              .otherwise(f))
-    return e.withColumn("fields", new_fields).drop("_cutoff")
+    return e.withColumn("fields", new_fields)
 
 
 # Networks and addresses ----------------------------------------------------
@@ -463,3 +468,24 @@ def client_ips(requests: DataFrame, trusted_proxies: list[str], proxy_header: st
     return (requests.select("request_id").join(best, "request_id", "left")
             .select("request_id", F.col("b.v").alias("client_ip"), F.col("b.p.version").alias("version"),
                     F.when(F.col("b").isNotNull(), ipf.hex128(F.col("b.p"))).alias("value")))
+
+
+def visitor_addresses(requests: DataFrame, proxy_networks: list[str]) -> DataFrame:
+    """Where each request came from: request_id, client_address and the column it was read from (``source``).
+
+    Visitors can send any header themselves, so ``cf_connecting_ip`` counts only where all ``cf_`` headers
+    are there and the request reached the site from ``proxy_networks``.  After it come ``client_ip``,
+    ``x_real_ip`` and the first entry of ``x_forwarded_for``; the first valid address wins.  The
+    remote address is the last resort, valid or not.
+    """
+    r = requests.select("request_id", *[F.trim(c).alias(c) for c in (
+        "remote_addr", "client_ip", "x_real_ip", "x_forwarded_for", "cf_connecting_ip", "cf_ipcountry", "cf_ray", "cf_visitor")])
+    sent = [F.col(c).isNotNull() for c in ("cf_connecting_ip", "cf_ipcountry", "cf_ray", "cf_visitor")]
+    peer = F.coalesce("client_ip", "x_forwarded_for", "remote_addr")
+    trusted = reduce(Column.__and__, sent) & ipf.in_ipv4_networks(peer, proxy_networks)
+    candidates = {"cf_connecting_ip": F.when(trusted, F.col("cf_connecting_ip")), "client_ip": F.col("client_ip"),
+                  "x_real_ip": F.col("x_real_ip"), "x_forwarded_for": F.trim(F.split("x_forwarded_for", ",")[0])}
+    found = F.coalesce(*[F.when(ipf.is_address(c), F.struct(c.alias("address"), F.lit(name).alias("source")))
+                         for name, c in candidates.items()],
+                       F.struct(F.col("remote_addr").alias("address"), F.lit("remote_addr").alias("source")))
+    return r.select("request_id", found.alias("f")).select("request_id", F.col("f.address").alias("client_address"), "f.source")

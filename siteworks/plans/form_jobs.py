@@ -11,6 +11,11 @@ from siteworks.sources.sinks import read_written, write_table
 from siteworks.sources.tables import Tables
 
 NETWORKS = ["10.0.0.0/8", "192.168.1.0/24", "2001:db8::/32", "198.51.100.7", "0.0.0.0/0"]
+# The networks of the proxy service in front of the site.
+PROXY_NETWORKS = [
+    "199.27.128.0/21", "173.245.48.0/20", "103.21.244.0/22", "103.22.200.0/22", "103.31.4.0/22", "141.101.64.0/18",
+    "108.162.192.0/18", "190.93.240.0/20", "188.114.96.0/20", "197.234.240.0/22", "198.41.128.0/17", "162.158.0.0/15",
+    "104.16.0.0/12"]
 EMAIL_PATTERNS = ["*.invalid", "mail.test", "OPS*@example.org"]
 
 
@@ -68,6 +73,10 @@ def ip_numbers_job(spark: SparkSession, location: str) -> DataFrame:
     return forms.ip_numbers(Tables(spark, location)["form_views"])
 
 
+def client_ips_job(spark: SparkSession, location: str, proxy_networks=None) -> DataFrame:
+    return forms.visitor_addresses(Tables(spark, location)["request_headers"], proxy_networks or PROXY_NETWORKS)
+
+
 def match_networks_job(spark: SparkSession, location: str, networks=None) -> DataFrame:
     return forms.match_networks(Tables(spark, location)["form_views"], networks or NETWORKS)
 

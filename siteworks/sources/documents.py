@@ -10,12 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteworks.functions.ordering import global_rank
+
 
 def xml_escape(c: Column) -> Column:
-    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
+    """Text for an XML document; characters that XML doesn't allow are left out."""
+    allowed = F.regexp_replace(c, r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]", "")
+    out = F.replace(allowed, F.lit("&"), F.lit("&amp;"))
     for a, b in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         out = F.replace(out, F.lit(a), F.lit(b))
     return out
@@ -62,24 +66,26 @@ _HEAD = {
 }
 
 
-def feed_documents(rows: DataFrame, fmt: str, group: str, title: Column, limit: int = 10) -> DataFrame:
-    """One feed document per value of ``group`` holding its ``limit`` newest items.
+def feed_documents(rows: DataFrame, formats: list[str], group: str, title: Column, per_page: int = 10) -> DataFrame:
+    """All items as feeds, newest first: ``format``, ``group``, ``page`` (from 1) and ``document``.
 
-    The newest-first limit is the feed's own rule, so each group contributes
-    at most ``limit`` rows to the document it builds.
+    A feed goes on over as many pages of ``per_page`` items as it needs, so a document stays small
+    however many items a group has.
     """
-    w = Window.partitionBy(group).orderBy(F.col("date").desc(), F.col("id").desc())
-    newest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit)
-    head, tail = _HEAD[fmt]
-    docs = (newest.groupBy(group)
-            .agg(F.array_sort(F.collect_list(F.struct("_r", feed_item(fmt).alias("x")))).alias("_i"),
-                 F.first(title).alias("_t")))
-    channel = (_tag("title", F.col("_t")) if fmt != "atom" else _tag("title", F.col("_t")))
-    return docs.select(group, F.concat(F.lit(head), channel, F.array_join(F.transform("_i", lambda i: i["x"]), ""),
-                                       F.lit(tail)).alias("document"))
+    ranked = global_rank(rows, [F.col(group), F.col("date").desc(), F.col("id").desc()], "_r")
+    first = ranked.groupBy(F.col(group).alias("_g")).agg(F.min("_r").alias("_first"))
+    paged = (ranked.join(first, F.col(group).eqNullSafe(F.col("_g")))
+             .withColumn("page", F.floor((F.col("_r") - F.col("_first")) / per_page) + 1))
+    items = F.explode(F.array(*[F.struct(F.lit(f).alias("format"), feed_item(f).alias("x")) for f in formats]))
+    docs = (paged.select(group, "page", "_r", title.alias("_t"), items.alias("_i")).groupBy("_i.format", group, "page")
+            .agg(F.array_sort(F.collect_list(F.struct("_r", "_i.x"))).alias("_x"), F.first("_t").alias("_t")))
+    head, tail = (F.element_at(F.create_map(*[F.lit(v) for f in formats for v in (f, _HEAD[f][end])]), F.col("format"))
+                  for end in (0, 1))
+    return docs.select("format", group, "page", F.concat(
+        head, _tag("title", F.col("_t")), F.array_join(F.transform("_x", lambda i: i["x"]), ""), tail).alias("document"))
 
 
-FEED_ITEM_SCHEMA = "doc_id bigint, title string, link string, date string, author string, description string"
+FEED_ITEM_SCHEMA = "doc_id bigint, title string, link string, date string, author string, description string, error string"
 
 
 def _strip_tags(s: str) -> str:
@@ -93,9 +99,9 @@ def _parse_feed(doc_id, text: str) -> list[tuple]:
     import xml.etree.ElementTree as ET
 
     try:
-        root = ET.fromstring(text)
-    except ET.ParseError:
-        return []
+        root = ET.fromstring(text or "")
+    except ET.ParseError as error:
+        return [(doc_id, None, None, None, None, None, str(error))]
     out = []
 
     def local(tag: str) -> str:
@@ -119,16 +125,18 @@ def _parse_feed(doc_id, text: str) -> list[tuple]:
                                     or "").strip(),
                     fields.get("pubDate") or fields.get("published") or fields.get("updated") or fields.get("date"),
                     fields.get("creator") or fields.get("author"),
-                    fields.get("description") or fields.get("summary") or fields.get("content")))
+                    fields.get("description") or fields.get("summary") or fields.get("content"), None))
     return out
 
 
 def read_feeds(docs: DataFrame) -> DataFrame:
-    """Items of RSS 2, RSS 0.9x, RDF and Atom documents in (doc_id, document)."""
+    """Items of RSS 2, RSS 0.9x, RDF and Atom documents in (doc_id, document).
+
+    A document that is no XML gives one row with the reason in ``error``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = [r for d, t in zip(b["doc_id"], b["document"]) for r in _parse_feed(d, t)]
-            yield pd.DataFrame(rows, columns=["doc_id", "title", "link", "date", "author", "description"])
+            yield pd.DataFrame(rows, columns=["doc_id", "title", "link", "date", "author", "description", "error"])
     return docs.select("doc_id", "document").mapInPandas(run, FEED_ITEM_SCHEMA)
 
 
@@ -201,23 +209,28 @@ MAIL_SCHEMA = "message_id bigint, subject string, sent string, body string, send
 
 
 def _parse_mail(mid, raw: str) -> tuple:
+    from datetime import timezone
     from email import message_from_string, policy
     from email.utils import getaddresses, parsedate_to_datetime
 
     msg = message_from_string(raw or "", policy=policy.default)
     subject = str(msg.get("Subject", "") or "")
     try:
-        sent = parsedate_to_datetime(msg.get("Date")).strftime("%Y-%m-%d %H:%M:%S") if msg.get("Date") else None
-    except (TypeError, ValueError):
+        sent = parsedate_to_datetime(str(msg.get("Date")))
+        sent = (sent.astimezone(timezone.utc) if sent.tzinfo else sent).strftime("%Y-%m-%d %H:%M:%S")
+    except (TypeError, ValueError, OverflowError):
         sent = None
     part = msg.get_body(preferencelist=("plain", "html")) if msg.is_multipart() else msg
-    body = part.get_content() if part is not None else ""
+    try:
+        body = part.get_content() if part is not None else ""
+    except LookupError:  # a charset that doesn't exist
+        body = part.get_payload(decode=True).decode("utf-8", "replace")
     senders = [a.lower() for _, a in getaddresses([str(msg.get("From", "")), str(msg.get("Reply-To", ""))]) if a]
     return (mid, subject, sent, body, senders)
 
 
 def parse_mail(messages: DataFrame) -> DataFrame:
-    """Decode (message_id, raw) into subject (RFC 2047 decoded), date, body and the From and
+    """Decode (message_id, raw) into subject (RFC 2047 decoded), date in UTC, body and the From and
     Reply-To addresses in order."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -229,14 +242,16 @@ def parse_mail(messages: DataFrame) -> DataFrame:
 def ingest_mail(messages: DataFrame, users: DataFrame, default_author: int = 1) -> DataFrame:
     """Raw mail to posts: the author is the first sender that is a known user (else
     ``default_author``); status is publish only for a known user who may publish, else
-    pending; the content is the body before the first '::'."""
+    pending.  '::' ends the title, and the content begins after it where text follows."""
     parsed = parse_mail(messages)
     senders = parsed.select("message_id", F.posexplode("senders").alias("i", "email"))
+    title, content = F.split("subject", "::"), F.split("body", "::")
     known = (senders.join(users.select(F.lower("email").alias("email"), "user_id", "can_publish"), "email")
              .groupBy("message_id").agg(F.min_by(F.struct("user_id", "can_publish"), F.col("i")).alias("_u")))
     return (parsed.join(known, "message_id", "left")
-            .select("message_id", F.col("subject").alias("title"),
-                    F.regexp_replace(F.split(F.col("body"), "::", 2)[0], r"^\s+|\s+$", "").alias("content"),
+            .select("message_id", F.trim(title[0]).alias("title"),
+                    F.regexp_replace(F.coalesce(F.nullif(F.get(content, F.lit(1)), F.lit("")), content[0]),
+                                     r"^\s+|\s+$", "").alias("content"),
                     F.col("sent").cast("timestamp_ntz").alias("date"),
                     F.coalesce(F.col("_u.user_id"), F.lit(default_author)).alias("author_id"),
                     F.when(F.coalesce(F.col("_u.can_publish"), F.lit(False)), F.lit("publish"))

@@ -33,7 +33,7 @@ def test_excerpt_cut_and_blank(spark):
 
 def test_decode_entities_rules(spark):
     # Made-up page text exercising each decoding rule.
-    vals = ["&amp; &lt;b&gt;", "&#x80;&#150;", "&#0;&#xD800;&#x110000;", "&notit; &amp", "&bogus;", "plain"]
+    vals = ["&amp; &lt;b&gt;", "&#x80;&#150;", "&#0;&#xD800;&#x110000;", "&notit; &amp", "&bogus;", "plain", "&#1;&#xFFFE;", "&#38;lt;&#x0000000041"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "page_id bigint, html string")
     got = {r.page_id: (r.decoded, r.changed) for r in content.decode_page_entities(df).collect()}
     assert got[0] == ("& <b>", True)
@@ -42,6 +42,8 @@ def test_decode_entities_rules(spark):
     assert got[3] == ("¬it; &", True)
     assert got[4] == ("&bogus;", False)
     assert got[5] == ("plain", False)
+    assert got[6] == ("\x01\ufffe", True)
+    assert got[7] == ("&lt;A", True)
 
 
 def test_scrub_text(spark):

@@ -15,12 +15,22 @@ def _rows(spark):
 
 def test_feed_round_trip(spark):
     rows = _rows(spark)
+    d = docs.feed_documents(rows, docs.FEED_FORMATS, "g", F.lit("T"))
     for fmt in docs.FEED_FORMATS:
-        d = docs.feed_documents(rows, fmt, "g", F.lit("T")).select(F.lit(1).cast("bigint").alias("doc_id"), "document")
-        items = docs.read_feeds(d).collect()
-        assert len(items) == 10
-        assert {i.title for i in items} == {f"Post & <{n}>" for n in range(3, 13)}
-        assert all(i.link.startswith("https://x.org/?p=") for i in items)
+        for page, numbers in ((1, range(12, 2, -1)), (2, range(2, 0, -1))):
+            one = d.filter((F.col("format") == fmt) & (F.col("page") == page))
+            items = docs.read_feeds(one.select(F.col("page").alias("doc_id"), "document")).collect()
+            assert [i.title for i in items] == [f"Post & <{n}>" for n in numbers]
+            assert all(i.link.startswith("https://x.org/?p=") and i.error is None for i in items)
+
+
+def test_feeds_with_control_characters_and_without_xml(spark):
+    # Deliberately corrupted titles and documents, made up for the test.
+    rows = _rows(spark).withColumn("title", F.concat(F.lit("a\x01b\x0b"), F.col("id").cast("string")))
+    d = docs.feed_documents(rows, ["rss2"], "g", F.lit("T")).select(F.col("page").alias("doc_id"), "document")
+    assert {i.title for i in docs.read_feeds(d).collect()} == {f"ab{n}" for n in range(1, 13)}
+    bad = spark.createDataFrame([(1, "<rss><item>"), (2, None)], "doc_id bigint, document string")
+    assert all(r.title is None and r.error for r in docs.read_feeds(bad).collect()) and docs.read_feeds(bad).count() == 2
 
 
 def test_read_feeds_empty_title(spark):
@@ -44,16 +54,16 @@ def test_opml_round_trip(spark):
 
 def test_ingest_mail(spark):
     # Made-up raw messages.
-    raw = [(1, "From: Known <k@x.org>\nSubject: =?utf-8?q?Caf=C3=A9?=\nDate: Wed, 01 Jan 2025 10:00:00 +0000\n\nHello\n::\nsig"),
-           (2, "From: stranger@y.org\nReply-To: K@X.org\nSubject: Hi\n\nBody"),
-           (3, "From: nobody@z.org\nSubject: Lost\n\nText")]
+    raw = [(1, "From: Known <k@x.org>\nSubject: =?utf-8?q?Caf=C3=A9?=\nDate: Wed, 01 Jan 2025 10:00:00 +0500\n\nsig\n::\nHello\n"),
+           (2, "From: stranger@y.org\nReply-To: K@X.org\nSubject: Hi :: rest\n\nBody::"),
+           (3, "From: nobody@z.org\nSubject: Lost\nContent-Type: text/plain; charset=no-such\n\nText")]
     msgs = spark.createDataFrame(raw, "message_id bigint, raw string")
     users = spark.createDataFrame([(7, "k@x.org", True)], "user_id bigint, email string, can_publish boolean")
     got = {r.message_id: r for r in docs.ingest_mail(msgs, users).collect()}
     assert (got[1].title, got[1].content, got[1].author_id, got[1].status) == ("Café", "Hello", 7, "publish")
-    assert got[1].date == dt.datetime(2025, 1, 1, 10, 0)
-    assert (got[2].author_id, got[2].status) == (7, "publish")
-    assert (got[3].author_id, got[3].status) == (1, "pending")
+    assert got[1].date == dt.datetime(2025, 1, 1, 5, 0)
+    assert (got[2].title, got[2].content, got[2].author_id, got[2].status) == ("Hi", "Body", 7, "publish")
+    assert (got[3].content, got[3].author_id, got[3].status) == ("Text", 1, "pending")
 
 
 def test_export_csv(spark):

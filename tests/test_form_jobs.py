@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteworks.functions import formulas
+from siteworks.functions.ip import is_address
 from siteworks.operators import forms
 from siteworks.plans import form_jobs as fj
 from tests.oracle import assert_matches_sql
@@ -161,3 +162,38 @@ def test_option_weights_and_repeated_groups(spark):
 
 def test_pivot_matches_sql(spark, sf001):
     assert_matches_sql(fj.pivot_entry_fields_job(spark, sf001), sf001, fj.PIVOT_ENTRY_FIELDS_SQL)
+
+
+def test_address_text(spark):
+    good = ["1.2.3.4", "0.0.0.0", "::", "::1", "1::", "2001:DB8::7", "1:2:3:4:5:6:7:8", "::ffff:1.2.3.4", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:1.2.3.4"]
+    bad = ["", "unknown", "1.2.3", "01.2.3.4", "1.2.3.256", "1.2.3.4:80", "[::1]", "::1/64", "1::2::3", "1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8:9",
+           "1:2:3:4::5:6:7:8", "12345::", ":1", "1.2.3.4\n"]
+    for text in good + bad:
+        try:
+            assert (ipaddress.ip_address(text) is not None) == (text in good)
+        except ValueError:
+            assert text in bad
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_address(F.col("t")).alias("ok")).collect()
+    assert {r.t for r in rows if r.ok} == set(good)
+
+
+def test_visitor_addresses_match_brute_force(spark, sf001):
+    networks = [ipaddress.ip_network(n) for n in fj.PROXY_NETWORKS]
+
+    def address(text):
+        try:
+            return ipaddress.ip_address(text) if text and "%" not in text else None
+        except ValueError:
+            return None
+
+    want = {}
+    for r in spark.read.parquet(f"{sf001}/request_headers.parquet").collect():
+        v = {k: x.strip(" ") if isinstance(x, str) else x for k, x in r.asDict().items()}
+        peer = address(next((v[c] for c in ("client_ip", "x_forwarded_for", "remote_addr") if v[c] is not None), None))
+        proxied = all(v[c] is not None for c in ("cf_connecting_ip", "cf_ipcountry", "cf_ray", "cf_visitor"))
+        proxied = proxied and peer is not None and peer.version == 4 and any(peer in n for n in networks)
+        tries = [("cf_connecting_ip", v["cf_connecting_ip"] if proxied else None), ("client_ip", v["client_ip"]),
+                 ("x_real_ip", v["x_real_ip"]), ("x_forwarded_for", (v["x_forwarded_for"] or "").split(",")[0].strip(" "))]
+        want[r.request_id] = next(((x, name) for name, x in tries if address(x)), (v["remote_addr"], "remote_addr"))
+    got = {r.request_id: (r.client_address, r.source) for r in fj.client_ips_job(spark, sf001).collect()}
+    assert got == want and {s for _, s in got.values()} == {"cf_connecting_ip", "client_ip", "x_real_ip", "x_forwarded_for", "remote_addr"}
