@@ -10,6 +10,7 @@ a paragraph that is clearly a licence notice but fails either test is ``unknown`
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -100,15 +101,21 @@ def learn_licences(docs: DataFrame, most_documents: int = 400, most_paragraphs:
     ordinary = [x for x in lines if max(overlaps(grams(words(x)), len(words(x)))) < 0.5]
     families = [*NOTICES, NONE]
     sparse, labels = _examples(ordinary, 1)
-    x = np.zeros((len(sparse), BUCKETS), np.float32)
-    for i, g in enumerate(sparse):
-        np.add.at(x[i], g & np.uint64(BUCKETS - 1), 1 / np.sqrt(len(g)))
-    w, bias, truth = np.zeros((BUCKETS, len(families)), np.float32), np.zeros(len(families), np.float32), np.eye(len(families), dtype=np.float32)[labels]
+    sizes = np.array([len(g) for g in sparse])
+    starts, example = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sparse)), sizes)
+    bucket = (np.concatenate(sparse) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    example, scale = example[order], 1 / np.sqrt(sizes, dtype=np.float32)[:, None]
+    w, bias = np.zeros((BUCKETS, len(families)), np.float32), np.zeros(len(families), np.float32)
+    truth = np.eye(len(families), dtype=np.float32)[labels]
     for _ in range(steps):
-        z = x @ w + bias
+        z = np.add.reduceat(w[bucket], starts) * scale + bias
         p = np.exp(z - z.max(axis=1, keepdims=True))
         error = truth - p / p.sum(axis=1, keepdims=True)
-        w, bias = w + 8 * (x.T @ error / len(x) - 1e-5 * w), bias + error.mean(axis=0)
+        w *= 1 - 8e-5
+        w[used] += 8 / len(sparse) * np.add.reduceat((error * scale)[example], first)
+        bias += error.mean(axis=0)
     model = LicenceModel(families, w, bias)
     held, labels = _examples(ordinary[:100], 2)
     sizes = np.array([len(g) for g in held])
@@ -119,12 +126,32 @@ def learn_licences(docs: DataFrame, most_documents: int = 400, most_paragraphs:
 
 
 _NOTICE_PAIRS = [[np.unique(grams(words(n))[len(words(n)):]) for n in notices] for notices in NOTICES.values()]
+_PAIRS = np.unique(np.concatenate([p for notices in _NOTICE_PAIRS for p in notices]))
+# Row by row for _PAIRS: the share that a word pair has in each notice.
+_SHARES = np.stack([np.isin(_PAIRS, p) / len(p) for notices in _NOTICE_PAIRS for p in notices], axis=1)
+_FIRST_NOTICES = np.cumsum([0, *map(len, _NOTICE_PAIRS[:-1])])
 
 
-def overlaps(hashes: np.ndarray, n_words: int) -> list[float]:
+def _in_notices(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word pair in ``_PAIRS`` and whether it is there."""
+    at = np.minimum(np.searchsorted(_PAIRS, h), len(_PAIRS) - 1)
+    return at, _PAIRS[at] == h
+
+
+def overlaps(hashes: np.ndarray, n_words: int) -> np.ndarray:
     """For each family the largest share of a notice's word pairs that the paragraph holds."""
-    own = hashes[n_words:]
-    return [max(float(np.isin(p, own).mean()) for p in notices) for notices in _NOTICE_PAIRS]
+    at, known = _in_notices(hashes[n_words:])
+    return np.maximum.reduceat(_SHARES[np.unique(at[known])].sum(axis=0), _FIRST_NOTICES)
+
+
+def candidates(texts: list[str]) -> list[tuple[int, int, str]]:
+    """The paragraphs that share a word pair with any notice: text, number and line. No other can be confirmed."""
+    lines = [(i, k, line) for i, text in enumerate(texts) for k, line in enumerate(text.split("\n"))]
+    found = [words(line) for *_, line in lines]
+    owner = np.repeat(np.arange(len(lines)), [len(w) for w in found])
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, len(owner))
+    shared = _in_notices(pairs(h))[1] & (owner[:-1] == owner[1:])
+    return [lines[i] for i in np.unique(owner[:-1][shared])]
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -137,18 +164,19 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
             frame = frame[frame["text"].notna()]
             for start, end in blocks(map(len, frame["text"]), 1 << 20):
                 found = []
-                lines = [(doc, i, line) for doc, text in zip(frame["doc_id"].iloc[start:end], frame["text"].iloc[start:end])
-                         for i, line in enumerate(text.split("\n")) if words(line)]
+                lines = candidates(frame["text"].iloc[start:end].to_list())
                 if lines:
                     hashes = [grams(words(line)) for *_, line in lines]
                     sizes = np.array([len(g) for g in hashes])
                     p = model.probabilities(np.concatenate(hashes), np.cumsum(sizes) - sizes, sizes)
                     for i in np.flatnonzero(p[:, -1] < 0.5):
                         best = int(p[i, :-1].argmax())
-                        overlap = overlaps(hashes[i], (sizes[i] + 1) // 2)[best]
+                        overlap = float(overlaps(hashes[i], (sizes[i] + 1) // 2)[best])
                         sure = p[i, best] >= model.least and overlap >= 0.5
                         if overlap >= _NO_NOTICE:
-                            found.append((*lines[i][:2], model.families[best] if sure else UNKNOWN, float(p[i, best]), overlap, lines[i][2]))
+                            text, paragraph, line = lines[i]
+                            found.append((frame["doc_id"].iat[start + text], paragraph, model.families[best] if sure else UNKNOWN,
+                                          float(p[i, best]), overlap, line))
                 yield pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "confidence", "overlap", "text"])
 
     return docs.select("doc_id", "text").mapInPandas(
