@@ -22,7 +22,8 @@ from siteworks.llm.texts import blocks, jaccard, mix, shingles, stored
 
 REGISTERS = 256
 BAND_ROWS = 4  # 4 registers of 16 bits make a 64-bit key
-BANDS = 32  # at a similarity of 0.75 one pair in 190,000 meets in no band; the other registers refine estimates
+BANDS = 32  # at a similarity of 0.75 one pair in 190,000 meets in no band
+FINE_REGISTERS = 1024  # of 8 bits, for the few documents that a hub leaves undecided
 _BLOCK_CHARS = 1 << 20
 _U = np.uint64
 
@@ -60,15 +61,21 @@ def superminhash(sets: list[np.ndarray], m: int = REGISTERS) -> np.ndarray:
     return (mix(best) >> _U(48)).astype(np.uint16)
 
 
-def sketches(docs: DataFrame, signatures: Callable[[list[np.ndarray]], np.ndarray] = superminhash) -> DataFrame:
+def fine_superminhash(sets: list[np.ndarray]) -> np.ndarray:
+    """Longer signatures, whose agreement tells similarities apart that differ by a few per cent."""
+    return superminhash(sets, FINE_REGISTERS).astype(np.uint8)
+
+
+def sketches(docs: DataFrame, signatures: Callable[[list[np.ndarray]], np.ndarray] = superminhash,
+             block_chars: int = _BLOCK_CHARS) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``node`` and ``bands``.
 
     ``node`` is a 128-bit digest of the shingle set, the same for equal sets; ``bands`` holds the
-    signature, four registers in each number, told apart by their position.
+    signature, eight bytes of registers in each number, told apart by their position.
     """
     def sketch(frames):
         for frame in frames:
-            for start, end in blocks((len(t or "") for t in frame["text"]), _BLOCK_CHARS):
+            for start, end in blocks((len(t or "") for t in frame["text"]), block_chars):
                 part = frame.iloc[start:end]
                 if not len(part):
                     continue
@@ -99,10 +106,20 @@ def overlap(a: Column, b: Column) -> Column:
 
 
 def _agreement(a: Column, b: Column) -> Column:
-    """The share of registers that two signatures have in common, an estimate of their similarity."""
-    lanes = lambda x, y: sum((x.bitwiseXOR(y).bitwiseAND(0xFFFF << s if s < 48 else -(1 << 48)) == 0).cast("int")
-                             for s in (0, 16, 32, 48))
-    return F.aggregate(F.zip_with(a, b, lanes), F.lit(0), lambda n, x: n + x) / (F.size(a) * BAND_ROWS)
+    """The share of 8-bit registers that two signatures have in common, hardly ever below the share of equal minima."""
+    differ = F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+    for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest one
+        differ = F.transform(differ, lambda x: x.bitwiseOR(F.shiftrightunsigned(x, shift)))
+    unlike = F.aggregate(differ, F.lit(0), lambda n, x: n + F.bit_count(x.bitwiseAND(0x0101010101010101)))
+    return 1 - unlike / (F.size(a) * 8)
+
+
+def _fine_signatures(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The longer signature (``fine``) of each of the ``nodes``."""
+    ids = classes.join(nodes, "node").select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").join(ids, "doc_id")
+    found = sketches(texts, fine_superminhash, _BLOCK_CHARS * REGISTERS // FINE_REGISTERS)
+    return stored(found.groupBy("node").agg(F.first("bands").alias("fine")), "fine_signatures")
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -116,16 +133,16 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     return stored(both.groupBy("a", "b").agg(F.max("o.shared").alias("shared"), F.min("o.total").alias("total")), "compared")
 
 
-def group_classes(classes: DataFrame, docs: DataFrame, percent: int, correlated: bool) -> DataFrame:
+def group_classes(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Link similar classes (``node``, ``doc_id``, ``n_shingles``, ``bands``) and give each linked ``node`` its ``root``.
 
     In each bucket of a band all classes are first compared with one hub, so a large group of
     copies costs as many comparisons as it has members. Classes that this leaves apart from
     their hub are then compared with all members of their buckets that they aren't yet grouped
     with, but for those that can't be similar enough: by the sizes of the sets, by their
-    distances from the hub, since Jaccard distance is a metric, or by signatures that agree on
-    four standard deviations less than the limit. ``correlated`` signatures, SuperMinHash's, have
-    half the variance of independent ones where sets are smaller than signatures.
+    distances from the hub, since Jaccard distance is a metric, or by longer signatures that
+    agree on four standard deviations less than the limit. Only these members get such signatures.
+    SuperMinHash has half the variance of independent functions where sets are smaller than signatures.
     """
     limit = percent / 100
     linked = F.col("shared") * 100 >= F.col("total") * percent
@@ -149,17 +166,16 @@ def group_classes(classes: DataFrame, docs: DataFrame, percent: int, correlated:
         "members")
     apart = members.where("root <> hub_root")
     others = members.join(apart.select("key").distinct(), "key", "left_semi")
-    facts = classes.select("node", "n_shingles", "bands")
+    fine = _fine_signatures(others.select("node").distinct(), classes, docs)
+    facts = classes.select("node", "n_shingles", F.slice("bands", 1, BANDS).alias("bands")).join(fine, "node")
     x, y = apart.join(facts, "node").alias("x"), others.join(facts, "node").alias("y")
     sizes = F.least("x.n_shingles", "y.n_shingles") >= limit * F.greatest("x.n_shingles", "y.n_shingles")
     near = F.abs(F.col("x.away") - F.col("y.away")) <= 1 - limit + 1e-9
-    registers = F.size("x.bands") * BAND_ROWS
-    variance = limit * (1 - limit) / registers
-    if correlated:
-        variance = variance * F.least(F.lit(1.0), 0.5 + F.greatest("x.n_shingles", "y.n_shingles") / (8 * registers))
-    agree = _agreement(F.col("x.bands"), F.col("y.bands")) >= limit - 4 * F.sqrt(variance)
+    largest = F.greatest("x.n_shingles", "y.n_shingles")
+    variance = limit * (1 - limit) / FINE_REGISTERS * F.least(F.lit(1.0), 0.5 + largest / (8 * FINE_REGISTERS))
+    agree = _agreement(F.col("x.fine"), F.col("y.fine")) >= limit - 4 * F.sqrt(variance)
     # Two texts may share many buckets, and each may be apart in them; once is enough.
-    once = ((F.array_intersect(F.slice("x.bands", 1, BANDS), F.slice("y.bands", 1, BANDS))[0] == F.col("x.key"))
+    once = ((F.array_intersect("x.bands", "y.bands")[0] == F.col("x.key"))
             & ((F.col("y.root") == F.col("y.hub_root")) | (F.col("x.node") < F.col("y.node"))))
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & sizes & near & once & agree)
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
@@ -182,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75,
     rows = stored(sketches(docs, signatures), "sketches")
     classes = (rows.where("n_shingles > 0").groupBy("node")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    roots = group_classes(stored(classes, "classes"), docs, percent, signatures is superminhash)
+    roots = group_classes(stored(classes, "classes"), docs, percent)
     grouped = (rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
                .withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))
