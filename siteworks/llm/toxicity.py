@@ -62,21 +62,26 @@ def fit_nnpu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps:
     Rows are documents and columns are features. Where the estimated risk on clean text is
     negative, a step only undoes that over-fitting.
     """
-    p, u = (np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32) for x in (positive, unlabelled))
-    w = np.zeros(p.shape[1], np.float32)
+    # All stays in 32 bits: one 64-bit operand would make every product copy the whole table.
+    p, u = (x.astype(np.float32, copy=False) for x in (positive, unlabelled))
+    w = np.zeros(p.shape[1] + 1, np.float32)  # the bias comes last
     w[-1] = np.log(prior / (1 - prior))
+    decay = np.full_like(w, ridge)
+    decay[-1] = 0
     mean, square = np.zeros_like(w), np.zeros_like(w)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    pull = lambda z, x: np.append(z @ x, z.sum()) / np.float32(len(x))
     for step in range(1, steps + 1):
-        zp, zu = p @ w, u @ w
+        zp, zu = (x @ w[:-1] + w[-1] for x in (p, u))
         clean_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        clean = sigmoid(zu) @ u / len(u) - prior * (sigmoid(zp) @ p) / len(p)
+        clean = pull(sigmoid(zu), u) - prior * pull(sigmoid(zp), p)
         if clean_risk >= 0:
-            g = clean - prior * (sigmoid(-zp) @ p) / len(p) + ridge * np.append(w[:-1], 0)
+            g = clean - prior * pull(sigmoid(-zp), p) + decay * w
         else:
             g = -clean
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
-        w = w - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        w = (w - move).astype(np.float32)
     return w[:-1], float(w[-1])
 
 
@@ -145,11 +150,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, n_features: int = 1024, m
             yield pd.DataFrame({"positive": frame["positive"], "ids": [find(t) for t in frame["text"]]})
 
     rows = sample.mapInPandas(index, "positive int, ids array<int>").toPandas()
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, ids_ in enumerate(rows["ids"]):
-        x[i, np.asarray(ids_, np.int64)] = 1
-    is_positive = rows["positive"].to_numpy() == 1
-    if not is_positive.any() or is_positive.all():
+    tables = []
+    for found in (rows["ids"][rows["positive"] == 1], rows["ids"][rows["positive"] == 0]):
+        x = np.zeros((len(found), len(chosen)), np.float32)
+        for i, ids_ in enumerate(found):
+            x[i, np.asarray(ids_, np.int64)] = 1
+        tables.append(x)
+    if not all(map(len, tables)):
         return ToxicityModel([], np.zeros(0, np.float32), -30.0)
-    weights, bias = fit_nnpu(x[is_positive], x[~is_positive], prior)
+    weights, bias = fit_nnpu(*tables, prior)
     return ToxicityModel(chosen, weights, bias)
