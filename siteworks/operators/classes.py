@@ -43,11 +43,12 @@ def match_titles(items: DataFrame, classes: DataFrame, item_id: str = "session_i
     A theta join on ``contains``.  Candidates come from an equi-join on the
     class key's first three characters against every 3-gram of the title,
     then ``contains`` verifies; class keys shorter than three characters
-    (at most a few thousand distinct byte pairs) are broadcast and tested
-    directly.  Neither side is broadcast by its row count.
+    are broadcast and tested directly.  Classes that share a key are first
+    reduced to the lowest id, so what is broadcast grows with the distinct
+    one- and two-character keys and not with the classes.
     """
     ck = (classes.select("class_id", title_key(F.col("class_name")).alias("ckey"))
-          .filter(F.length("ckey") > 0).distinct())
+          .filter(F.length("ckey") > 0).groupBy("ckey").agg(F.min("class_id").alias("class_id")))
     tk = items.select(item_id, title_key(F.col(title)).alias("tkey"))
     long_keys = ck.filter(F.length("ckey") >= NGRAM).withColumn("g", F.substring("ckey", 1, NGRAM))
     grams = tk.select(item_id, "tkey", F.explode(F.sequence(F.lit(1), F.greatest(F.length("tkey") - NGRAM + 1,
