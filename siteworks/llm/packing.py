@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +31,22 @@ _ENTRY = 160
 _LEAST_SHARD = 1 << 18
 
 
+def added_tokens(ranks_path: str) -> dict[str, int]:
+    """The tokens that a vocabulary has besides its ranks, from the .json file beside the rank file, if there is one."""
+    path = os.path.splitext(ranks_path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in tokens):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 class WordTokenizer:
     """Byte-level BPE that remembers the ids of words.
 
+    Added tokens such as ``<|endoftext|>`` are found first, and the text between them is encoded.
     A space between two visible characters always starts a new piece of the split pattern, so a
     text can be cut there and its words looked up. Texts with other spaces are encoded whole.
     """
@@ -43,6 +58,8 @@ class WordTokenizer:
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.dtype = np.dtype(dtype)
+        self.added = added_tokens(ranks_path)
+        self.cut = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.seen: dict[str, bytes] = {}
         self.held = 0
 
@@ -58,6 +75,14 @@ class WordTokenizer:
         self.held += _ENTRY * len(words) + 2 * len(raw)
 
     def encode(self, text: str) -> np.ndarray:
+        parts, start = [], 0
+        for found in self.cut.finditer(text):
+            parts += [self._encode_plain(text[start:found.start()]), np.array([self.added[found[0]]], self.dtype)]
+            start = found.end()
+        rest = self._encode_plain(text[start:])
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
         if "" in words or first.rstrip() != first or list(map(str.strip, words[:-1])) != words[:-1] or words and words[-1].lstrip() != words[-1]:
             return np.array(self.encoding.encode_ordinary(text), self.dtype)

@@ -68,8 +68,8 @@ def test_superminhash_estimates_similarity():
 def test_packing_is_an_exact_round_trip(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    odd = spark.createDataFrame([(1000 + i, t, None) for i, (_, t) in enumerate(ODD)], docs.schema)
+    marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "one two<|endoftext|>three <|endoftext| four"]
+    odd = spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate([t for _, t in ODD] + marked)], docs.schema)
     rows = docs.union(odd)
     pieces = packing.pack(rows, window=256, least_turn=64).toPandas()
     for doc_id, text in rows.select("doc_id", "text").collect():
