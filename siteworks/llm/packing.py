@@ -1,16 +1,15 @@
 """Packing documents into sequences with a controlled mixture of sources.
 
-Sources wait in queues. Every window of one sequence's length credits each source with its
-target share of the tokens; the source that is owed most, relative to its share, has the next
-turn, and what it is owed or has overdrawn carries over to later windows. Documents are dealt
-to shards by a hash, and each shard starts from the credits and the position at which the
-shards before it end, so the result is one gapless run of full sequences.
+Sources wait in queues. In every window of one sequence's length each source has a turn as long
+as its target share of the window, and only what rounding leaves carries over to later windows.
+Documents are dealt to shards by a hash. How far each queue has come at the start of a window
+follows from the sources' sizes and shares alone, so a shard places its documents knowing only
+how many tokens of each source the shards before it hold.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import json
 import os
 import re
@@ -29,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MOST_HELD = 160 << 20
 _ENTRY = 160
 _LEAST_SHARD = 1 << 18
+_STEPS = 1 << 50
 
 
 def added_tokens(ranks_path: str) -> dict[str, int]:
@@ -115,39 +115,62 @@ def tokenized(docs: DataFrame, ranks_path: str, end_id: int, width: int) -> Data
             .mapInPandas(encode, "row long, doc_id long, source string, ids binary, doc_tokens long"))
 
 
-def fill_windows(lengths: dict[str, list[int]], shares: dict[str, float], served: dict[str, float], start: int,
-                 window: int, least_turn: int) -> list[tuple[str, int, int, int, int]]:
-    """Deal documents to windows: (source, document's index in its queue, first token, tokens, position).
+def _had(steps: np.ndarray, longest: float, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The tokens that each source has had after so many of ``_STEPS`` equal steps, a row for each number of steps."""
+    return np.minimum(np.floor(steps[:, None] * (longest / _STEPS) * weights + 0.5).astype(np.int64), totals)
 
-    ``served`` says how many tokens each source has had before ``start``. A turn lasts as long
-    as the source's share of a window, ``least_turn`` at least, but not beyond the window's end.
+
+def apportion(places: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How many of the first tokens of the result each source has, a row for each number of tokens in ``places``.
+
+    Webster's method: token q of a source is due at (q + 1/2) / weight. Each source has its share but for
+    rounding until it runs out, and never has less of a longer result.
     """
-    owed_first = [(served[s] / shares[s], s) for s in lengths if lengths[s]]
-    heapq.heapify(owed_first)
-    at = {s: [0, 0] for s in lengths}  # the document and token that each queue has come to
-    had = dict(served)
-    pieces: list[tuple[str, int, int, int, int]] = []
-    while owed_first:
-        _, s = heapq.heappop(owed_first)
-        turn = min(max(least_turn, round(shares[s] * window)), window - start % window)
-        while turn and at[s][0] < len(lengths[s]):
-            doc, token = at[s]
-            n = min(turn, lengths[s][doc] - token)
-            last = pieces[-1] if pieces else None
-            if last and last[:2] == (s, doc) and start % window:
-                pieces[-1] = (s, doc, last[2], last[3] + n, last[4])
-            else:
-                pieces.append((s, doc, token, n, start))
-            at[s] = [doc, token + n] if token + n < lengths[s][doc] else [doc + 1, 0]
-            start, turn, had[s] = start + n, turn - n, had[s] + n
-        if at[s][0] < len(lengths[s]):
-            heapq.heappush(owed_first, (had[s] / shares[s], s))
+    longest = float((totals / weights).max()) * (1 + 1e-9)
+    low, high = np.zeros(len(places), np.int64), np.full(len(places), _STEPS)
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        fits = _had(middle, longest, totals, weights).sum(axis=1) <= places
+        low, high = np.where(fits, middle, low), np.where(fits, high, middle)
+    had = _had(low, longest, totals, weights)
+    due = _had(high, longest, totals, weights) - had  # at the same time, so the first sources go first
+    left = (places - had.sum(axis=1))[:, None]
+    return had + np.clip(left - (due.cumsum(axis=1) - due), 0, due)
+
+
+def fill_windows(lengths: list[np.ndarray], served: np.ndarray, totals: np.ndarray, weights: np.ndarray,
+                 window: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Deal documents to windows; for each source the arrays: document's index, first token, tokens, position.
+
+    ``lengths`` are those of some documents of each source, one after the other in its queue, and ``served``
+    the tokens before them. ``totals`` and ``weights`` are those of whole sources. In each window every
+    source has one turn, as long as its share of the window.
+    """
+    size = np.array([n.sum() for n in lengths], np.int64)
+    here = size > 0
+    # The steps at which the first and last of these tokens are due, two more for rounding.
+    longest = float((totals / weights).max()) * (1 + 1e-9)
+    due = lambda token: (token[here] + 0.5) / weights[here] / longest * _STEPS
+    ends = np.array([due(served).min() - 2, due(served + size - 1).max() + 2]).clip(0, _STEPS).astype(np.int64)
+    first, last = _had(ends, longest, totals, weights).sum(axis=1) // window
+    windows = np.arange(first, last + 2)
+    had = apportion(np.minimum(windows * window, totals.sum()), totals, weights)
+    turns = np.diff(had, axis=0)
+    offsets = turns.cumsum(axis=1) - turns
+    pieces = []
+    for s, n in enumerate(lengths):
+        starts = served[s] + np.cumsum(n) - n
+        inside = had[(had[:, s] > served[s]) & (had[:, s] < served[s] + size[s]), s]
+        cuts = np.unique(np.concatenate([starts, inside]))
+        doc = np.searchsorted(starts, cuts, "right") - 1
+        w = np.searchsorted(had[:, s], cuts, "right") - 1
+        pieces.append((doc, cuts - starts[doc], np.diff(cuts, append=served[s] + size[s]),
+                       windows[w] * window + offsets[w, s] + cuts - had[w, s]))
     return pieces
 
 
 def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 2048, end_id: int = 1,
-         weights: dict[str, float] | None = None, least_turn: int = 512, shard_tokens: int = 1 << 22,
-         id_bytes: int = 2) -> DataFrame:
+         weights: dict[str, float] | None = None, shard_tokens: int = 1 << 22, id_bytes: int = 2) -> DataFrame:
     """Pack every document into sequences of ``window`` tokens; only the very last one may be shorter.
 
     Returns one row for each piece of a document: ``doc_id``, ``source``, ``start`` (its tokens before
@@ -157,7 +180,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 2048, end
 
     ``weights`` are the sources' target shares, by default their shares of all tokens. As every
     token is packed once, a source that gets more than it holds runs out early; sources without
-    a weight count as one thousandth. ``ranks_path`` is a vocabulary's rank file, by default
+    a weight count as one thousandth. By default, sources with less than a token a window wait in
+    one common queue. ``ranks_path`` is a vocabulary's rank file, by default
     ``byte_bpe_50k.tiktoken`` in TOKENIZER_DIR. A shard holds ``shard_tokens`` tokens at most,
     on average, and fewer where that spreads the work; ids take ``id_bytes`` on the way, 4 for
     vocabularies of more than 65,536.
@@ -170,33 +194,44 @@ def pack(docs: DataFrame, ranks_path: str | None = None, window: int = 2048, end
     shards = max(1, spread, -(-total // shard_tokens))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
 
+    # One row for each source; by default at most one for each token of a window, and the common queue.
+    sizes = rows.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    if weights is None:
+        queue = F.when(F.col("tokens") * window >= total, F.col("source"))
+        sources = sizes.groupBy(queue.alias("queue")).agg(F.sum("tokens").alias("tokens")).toPandas()
+        share = sources["tokens"]
+    else:
+        sources = sizes.withColumnRenamed("source", "queue").toPandas()
+        given = {k or "": float(v) for k, v in weights.items() if v > 0}
+        share = sources["queue"].map(lambda s: given.get(s, 0.001))
+    order = {s: i for i, s in enumerate(sources["queue"]) if isinstance(s, str)}
+    common = next((i for i, s in enumerate(sources["queue"]) if not isinstance(s, str)), None)
+    totals, shares = sources["tokens"].to_numpy(np.int64), share.to_numpy(np.float64)
+
     # One row for each shard and source: small beside the documents.
-    parts = stored(rows.groupBy("shard", "source").agg(F.sum("doc_tokens").alias("tokens")), "shard_sources")
-    before = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (parts.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
-              .select("shard", before(Window.orderBy("shard")).alias("first")))
-    shares = parts.groupBy("source").agg((F.sum("tokens") / F.lit(float(total or 1))).alias("share"))
-    if weights is not None:
-        given = spark.createDataFrame([(k or "", float(v)) for k, v in weights.items() if v > 0], "source string, given double")
-        shares = shares.join(given, "source", "left").select("source", F.coalesce("given", F.lit(0.001)).alias("share"))
-    credits = (parts.withColumn("served", before(Window.partitionBy("source").orderBy("shard")))
-               .join(starts, "shard").join(shares, "source").select("shard", "source", "served", "share", "first"))
-
-    def deal(key, queue: pd.DataFrame, credit: pd.DataFrame) -> pd.DataFrame:
-        queue = queue.sort_values("row").reset_index(drop=True)
-        places = queue.groupby("source").indices
-        lengths = {s: queue["doc_tokens"].to_numpy()[i].tolist() for s, i in places.items()}
-        known = credit.set_index("source")
-        pieces = fill_windows(lengths, known["share"].to_dict(), known["served"].to_dict(), int(credit["first"].iloc[0]),
-                              window, least_turn)
-        row = [places[s][i] for s, i, *_ in pieces]
-        start, length, position = (np.array([p[k] for p in pieces], np.int64) for k in (2, 3, 4))
-        ids = queue["ids"].to_list()
+    rows = rows.withColumn("queue", F.col("source") if common is None else F.when(F.col("source").isin(list(order)), F.col("source")))
+    parts = stored(rows.groupBy("shard", "queue").agg(F.sum("doc_tokens").alias("tokens")), "shard_sources")
+    earlier = Window.partitionBy("queue").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    credits = parts.select("shard", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("served"))
+
+    def deal(key, docs: pd.DataFrame, credit: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values("row").reset_index(drop=True)
+        queue = np.array([order.get(s, common) for s in docs["queue"]])
+        places = [np.flatnonzero(queue == i) for i in range(len(totals))]
+        served = np.zeros(len(totals), np.int64)
+        served[[order.get(s, common) for s in credit["queue"]]] = credit["served"]
+        size = docs["doc_tokens"].to_numpy()
+        pieces = fill_windows([size[p] for p in places], served, totals, shares, window)
+        row = np.concatenate([p[doc] for p, (doc, *_) in zip(places, pieces)])
+        start, length, position = (np.concatenate([p[k] for p in pieces]) for k in (1, 2, 3))
+        by_place = np.argsort(position)
+        row, start, length, position = row[by_place], start[by_place], length[by_place], position[by_place]
+        ids = docs["ids"].to_list()
         tokens = [np.frombuffer(ids[r], f"<u{id_bytes}", n, a * id_bytes).astype("<u4").tobytes()
-                  for r, a, n in zip(row, start, length)]
+                  for r, a, n in zip(row.tolist(), start.tolist(), length.tolist())]
         return pd.DataFrame({
-            "doc_id": queue["doc_id"].iloc[row].to_numpy(), "source": queue["source"].iloc[row].to_numpy(), "start": start,
-            "length": length, "tokens": tokens, "doc_tokens": queue["doc_tokens"].iloc[row].to_numpy(),
+            "doc_id": docs["doc_id"].iloc[row].to_numpy(), "source": docs["source"].iloc[row].to_numpy(), "start": start,
+            "length": length, "tokens": tokens, "doc_tokens": size[row],
             "sequence_id": position // window, "offset": position % window})
 
     return rows.groupBy("shard").cogroup(credits.groupBy("shard")).applyInPandas(

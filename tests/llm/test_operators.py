@@ -71,7 +71,7 @@ def test_packing_is_an_exact_round_trip(spark, docs):
     marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "one two<|endoftext|>three <|endoftext| four"]
     odd = spark.createDataFrame([(1000 + i, t, None) for i, t in enumerate([t for _, t in ODD] + marked)], docs.schema)
     rows = docs.union(odd)
-    pieces = packing.pack(rows, window=256, least_turn=64).toPandas()
+    pieces = packing.pack(rows, window=256).toPandas()
     for doc_id, text in rows.select("doc_id", "text").collect():
         own = pieces[pieces.doc_id == doc_id].sort_values("start")
         ids = np.frombuffer(b"".join(own.tokens), "<u4").tolist()
@@ -84,13 +84,29 @@ def test_packing_is_an_exact_round_trip(spark, docs):
 
 
 def test_windows_follow_the_shares():
-    lengths = {"a": [700] * 30, "b": [300] * 23, "c": [50] * 138}
-    total = sum(map(sum, lengths.values()))
-    shares = {s: sum(n) / total for s, n in lengths.items()}
-    pieces = packing.fill_windows(lengths, shares, dict.fromkeys(lengths, 0), 0, 1000, 100)
-    for upto in range(5000, 30000, 5000):
-        for s in lengths:
-            assert abs(sum(p[3] for p in pieces if p[0] == s and p[4] < upto) - shares[s] * upto) < 1500
+    lengths = [np.full(30, 700), np.full(23, 300), np.full(138, 50)]
+    totals = np.array([n.sum() for n in lengths])
+    pieces = packing.fill_windows(lengths, np.zeros(3, np.int64), totals, totals / totals.sum(), 1000)
+    for upto in range(1000, totals.sum(), 1000):
+        for total, (_, _, length, position) in zip(totals, pieces):
+            assert abs(length[position < upto].sum() - total / totals.sum() * upto) <= 2
+
+
+def test_each_window_holds_every_source_by_its_share(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 20).alias("source"),
+                                    F.repeat(F.lit("one two "), (20 + F.col("id") % 170).cast("int")).alias("text"))
+    pieces = packing.pack(rows).toPandas()
+    tokens = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    share = tokens.sum() / tokens.sum().sum()
+    assert tokens.shape[1] == 20 and len(tokens) > 100 and (tokens.iloc[:-1].sum(axis=1) == 2048).all()
+    assert (tokens.iloc[:-1] - 2048 * share).abs().max().max() <= 2
+
+
+def test_weighted_sources_keep_their_shares_until_they_run_out():
+    totals, weights = np.array([5000, 5000, 10]), np.array([0.75, 0.25, 0.001])
+    had = packing.apportion(np.arange(10011), totals, weights)
+    assert (had.sum(axis=1) == np.arange(10011)).all() and (np.diff(had, axis=0) >= 0).all()
+    assert abs(had[6000, 0] - 4500) < 10 and had[8000, 0] == 5000 and (had[-1] == totals).all()
 
 
 def test_mixing_reaches_the_weights(spark):
