@@ -186,6 +186,10 @@ def test_licences(spark, sf001):
     rows = [(1, "Some story.\nReleased under the MIT License."), (2, None), (3, "A plain line about a walk."), (4, "All rights reserved.")]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), model)
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(1, 1, "MIT"), (4, 0, "all-rights-reserved")]
+    story = " ".join(r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id in (3, 5)").collect()).replace("\n", " ")
+    story = " ".join(story.split()[:300])
+    long = [f"{story} Released under the MIT License. All rights reserved. {story}", f"SPDX-License-Identifier: MIT\n{story}"]
+    assert [x[:3] for x in sorted(licences.notices(long, model))] == [(0, 0, "MIT"), (0, 0, "all-rights-reserved"), (1, 0, "unknown")]
 
 
 def test_weak_labels_recover_accuracies():
