@@ -68,8 +68,9 @@ def fine_superminhash(sets: list[np.ndarray]) -> np.ndarray:
 
 def sketches(docs: DataFrame, signatures: Callable[[list[np.ndarray]], np.ndarray] = superminhash,
              block_chars: int = _BLOCK_CHARS) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``node`` and ``bands``.
+    """For each row of ``docs`` (``doc_id``, ``text``): ``text_key``, ``n_shingles``, ``node`` and ``bands``.
 
+    ``text_key`` is a hash of the text and finds it again, also where the ``doc_id`` is null or repeated.
     ``node`` is a 128-bit digest of the shingle set, the same for equal sets; ``bands`` holds the
     signature, eight bytes of registers in each number, told apart by their position.
     """
@@ -83,12 +84,12 @@ def sketches(docs: DataFrame, signatures: Callable[[list[np.ndarray]], np.ndarra
                 keys = signatures(sets).view(np.uint64)
                 keys = keys ^ mix(np.arange(keys.shape[1], dtype=np.uint64))
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
+                    "doc_id": part["doc_id"], "text_key": part["text_key"], "n_shingles": [len(s) for s in sets],
                     "node": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     "bands": list(keys.view(np.int64))})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, node binary, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+        sketch, "doc_id long, text_key long, n_shingles long, node binary, bands array<long>")
 
 
 def overlap(a: Column, b: Column) -> Column:
@@ -114,10 +115,16 @@ def _agreement(a: Column, b: Column) -> Column:
     return 1 - unlike / (F.size(a) * 8)
 
 
+def _texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One ``text`` of each of the ``nodes``."""
+    wanted = classes.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key")).join(nodes, "node")
+    found = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key")))
+    return found.groupBy("node").agg(F.first("text").alias("text"))  # copies without an id are all found
+
+
 def _fine_signatures(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The longer signature (``fine``) of each of the ``nodes``."""
-    ids = classes.join(nodes, "node").select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id")
+    texts = _texts(nodes, classes, docs).select(F.lit(None).cast("long").alias("doc_id"), "text")
     found = sketches(texts, fine_superminhash, _BLOCK_CHARS * REGISTERS // FINE_REGISTERS)
     return stored(found.groupBy("node").agg(F.first("bands").alias("fine")), "fine_signatures")
 
@@ -125,16 +132,14 @@ def _fine_signatures(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> D
 def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of classes with the overlap of their full shingle sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = classes.select("node", "doc_id").join(ends, "node")
-    # A doc_id that different texts share brings all of them, and the most similar ones count.
-    texts = stored(docs.select("doc_id", "text").join(sources, "doc_id").select("node", "text"), "candidate_texts")
+    texts = stored(_texts(ends, classes, docs), "candidate_texts")
     left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", overlap(F.col("text_a"), F.col("text_b")).alias("o"))
-    return stored(both.groupBy("a", "b").agg(F.max("o.shared").alias("shared"), F.min("o.total").alias("total")), "compared")
+    return stored(both.select("a", "b", "o.shared", "o.total"), "compared")
 
 
 def group_classes(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Link similar classes (``node``, ``doc_id``, ``n_shingles``, ``bands``) and give each linked ``node`` its ``root``.
+    """Link similar classes (``node``, ``doc_id``, ``text_key``, ``n_shingles``, ``bands``) and give each linked ``node`` its ``root``.
 
     In each bucket of a band all classes are first compared with one hub, so a large group of
     copies costs as many comparisons as it has members. Classes that this leaves apart from
@@ -192,12 +197,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75,
     document is ``kept``. Texts without words, null ones too, are linked with nothing. Rows that
     repeat a ``doc_id`` each get a row in the result. Equal shingle sets form one class, and only
     classes are compared, so exact copies cost nothing beyond their own signature.
-    Different texts under one ``doc_id`` can't be told apart when links are confirmed, so a link of
-    one of them may count for the other.
     """
     rows = stored(sketches(docs, signatures), "sketches")
     classes = (rows.where("n_shingles > 0").groupBy("node")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("source"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+               .select("node", "source.doc_id", "source.text_key", "n_shingles", "bands"))
     roots = group_classes(stored(classes, "classes"), docs, percent)
     grouped = (rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
                .withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))))

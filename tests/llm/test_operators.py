@@ -58,6 +58,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_near_copies_of_a_text_without_id_are_linked(spark):
+    """Each copy differs from the original in one place, and from other copies in two, which is too much for a link."""
+    words = [f"w{i}" for i in range(64)]
+    copies = [(i, " ".join(words[:8 * i] + [f"new{i}"] + words[8 * i + 1:])) for i in range(1, 8)]
+    rows = spark.createDataFrame([(None, " ".join(words))] * 2 + copies, "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(rows).collect()} == {(i, 1) for i in (None, *range(1, 8))}
+
+
 def test_superminhash_estimates_similarity():
     r = np.random.default_rng(0)
     x = r.integers(0, 1 << 62, 1000).astype(np.uint64)
