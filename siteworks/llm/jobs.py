@@ -11,10 +11,12 @@ from siteworks.llm.mixing import mix_sources
 from siteworks.llm.near_duplicates import near_duplicates
 from siteworks.llm.neighbours import nearest
 from siteworks.llm.packing import pack
+from siteworks.llm.page_text import extract_text
 from siteworks.llm.quality import learn_quality
 from siteworks.llm.texts import fold
 from siteworks.llm.toxicity import learn_toxicity
 from siteworks.llm.url_rules import judge_urls
+from siteworks.llm.whitening import whiten
 from siteworks.sources.tables import table_path
 
 TOXIC_FROM = 0.7
@@ -80,3 +82,13 @@ def score_quality(spark: SparkSession, location: str) -> DataFrame:
     """The quality of every document, learned without labels."""
     docs = _table(spark, location, "documents")
     return docs.select("doc_id", learn_quality(docs).score(F.col("text")).alias("q")).select("doc_id", "q.score", "q.weak_label")
+
+
+def extract_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return extract_text(_table(spark, location, "pages"))
+
+
+def whiten_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The first eight whitened components of every vector; ``deviation`` is null where it doesn't fit a 64-bit number."""
+    return whiten(_table(spark, location, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
