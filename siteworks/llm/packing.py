@@ -25,6 +25,9 @@ from siteworks.llm.texts import stored
 
 # The split pattern that belongs to the rank files of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space in the sense of that pattern. Its search has to remember every place in a run of blanks, so long runs are cut out first.
+_LONG = 1000
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
 _MOST_HELD = 160 << 20
 _ENTRY = 160
 _LEAST_SHARD = 1 << 18
@@ -54,7 +57,8 @@ class WordTokenizer:
     def __init__(self, ranks_path: str, dtype: str = "<u4"):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.one_piece = encoding(SPLIT_PATTERN), encoding("(?s:.+)")
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.dtype = np.dtype(dtype)
@@ -84,10 +88,12 @@ class WordTokenizer:
 
     def _encode_plain(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
-        if "" in words or first.rstrip() != first or list(map(str.strip, words[:-1])) != words[:-1] or words and words[-1].lstrip() != words[-1]:
-            return np.array(self.encoding.encode_ordinary(text), self.dtype)
+        if len(first) >= _LONG or "" in words or first.rstrip() != first or list(map(str.strip, words[:-1])) != words[:-1] or words and words[-1].lstrip() != words[-1]:
+            return self._encode_whole(text)
         found = list(map(self.seen.get, words))
         if None in found:
+            if any(len(w) >= _LONG and w not in self.seen for w in words):
+                return self._encode_whole(text)
             if self.held > _MOST_HELD:
                 self.seen, self.held = {}, 0
             self._learn([w for w in dict.fromkeys(words) if w not in self.seen])
@@ -95,6 +101,15 @@ class WordTokenizer:
         head = np.array(self.encoding.encode_ordinary(first), self.dtype).tobytes()
         return np.frombuffer(head + b"".join(found), self.dtype)
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        """Encode a text with any spaces. A run of blanks is one piece, but for its last one if a word follows."""
+        ids, start = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [self.encoding.encode_ordinary(text[start:run.start()]), self.one_piece.encode_ordinary(text[run.start():end])]
+            start = end
+        return np.array([i for part in [*ids, self.encoding.encode_ordinary(text[start:])] for i in part], self.dtype)
+
 
 @lru_cache(maxsize=1)
 def _tokenizer(ranks_path: str, dtype: str) -> WordTokenizer:

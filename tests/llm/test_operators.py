@@ -91,6 +91,16 @@ def test_packing_is_an_exact_round_trip(spark, docs):
     assert packing.pack(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t", " \n\u3000", "\x1c"])
+def test_texts_with_a_million_blanks_have_the_same_ids(blank):
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ours = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    run = blank * 3000
+    for text in (f"a b{blank * 1_000_000}c", run, f"a{run}b c", f"a b{run}", f"one two {run}three{run[:2500]}4 <|endoftext|>{run[:1000]}<|endoftext|> end"):
+        assert ours.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_windows_follow_the_shares():
     lengths = [np.full(30, 700), np.full(23, 300), np.full(138, 50)]
     totals = np.array([n.sum() for n in lengths])
@@ -149,6 +159,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_tied_vectors_come_in_order_of_their_ids(spark):
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [0.5, i / 1000, -i / 500]) for i in range(1, 501)]
+    table = spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 0.5) for i in range(1, 21)]
+
+
 def test_url_rules(spark):
     rules = spark.sql("select * from values ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('a.org', '/x', 'block') as r(host, path, verdict)")
     urls = ["http://EXAMPLE.net/en/1?q", "http://sub.example.net/de/", "https://a.org/xy#z", "http://b.org/x", "http://x.net", None, "no url", "http://badexample.net/en/"]
