@@ -108,8 +108,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 32,
             ids = rows["ids"].to_list()
             for i, near in PrefixForest(x, norm, trees).candidates(q, max(least, k + 1, int(share * len(rows)))):
                 rough = x[near] @ q[i]
-                if len(near) > 2 * k + 2:
-                    near = near[np.argpartition(-rough, 2 * k + 1)[:2 * k + 2]]
+                if len(near) > k + 1:  # keep whatever ties with the last place, but for rounding
+                    last = np.partition(rough, -k - 1)[-k - 1]
+                    near = near[rough >= last - 1e-12 * max(norm, 1e-300) * np.linalg.norm(q[i])]
                 score = (x[near] * q[i]).sum(axis=1)
                 best = sorted((-s, v) for s, j in zip(score.tolist(), near) for v in ids[j])[:k + 1]
                 found += [(asked["group_id"].iat[i], v, -s) for s, v in best]
