@@ -107,7 +107,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, n_features: int = 1024, m
                    most_unlabelled: int = 9000) -> ToxicityModel:
     """Fit on the documents that ``labels.toxic`` marks with 1 and on all others as unlabelled text.
 
-    The class prior is the share of toxic rows among labelled ones. About ``most_positive`` toxic
+    The class prior is the share of toxic documents among the unlabelled ones: that among labelled
+    rows, less the toxic documents that are known. About ``most_positive`` toxic
     and ``most_unlabelled`` other documents are read, picked by a hash of ``doc_id``; the model
     comes from this bounded sample. Without a toxic example every score is 0.
     """
@@ -117,7 +118,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, n_features: int = 1024, m
     total = docs.count()
     if not n["toxic"] or not total:
         return ToxicityModel([], np.zeros(0, np.float32), -30.0)
-    prior = min(max(n["toxic"] / n["all"], 1e-4), 0.5)
+    unknown = max(total - n["toxic"], 1)
+    prior = min(max((total * n["toxic"] / n["all"] - n["toxic"]) / unknown, 1e-4), 0.5)
     # Both id lists are bounded by the two limits, so the texts stay where they are.
     positive = marks.where((F.col("toxic") == 1) & sampled(F.col("doc_id"), min(1.0, most_positive / n["toxic"]), 3))
     others = (docs.select("doc_id").where(sampled(F.col("doc_id"), min(1.0, most_unlabelled / total), 4))
