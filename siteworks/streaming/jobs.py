@@ -1,24 +1,23 @@
 """Stream jobs over the site's append-only tables, each with a batch form that gives the
 same answer.
 
-Every stream job reads its table as a file stream, keeps its state in a
-checkpoint under the shared checkpoint folder, writes to an exactly-once
-file sink, and is run to completion with :func:`run_to_end`; rerunning with
-the same checkpoint resumes where it stopped and adds nothing twice.
+Every stream job reads its table as a file stream, keeps its state in a checkpoint and its results in
+a sink, both in the folder that it is given. A run takes what has arrived and stops; the next run in
+the same folder goes on from there, also after a failure, and adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from siteworks.functions.common import blank, email_key
 from siteworks.functions.fields import EMAIL_PATTERN, first_value
 from siteworks.sources.schemas import SCHEMAS
 from siteworks.streaming.machines import DailyQuota, RateLimit, SeatAdmission, VoteCooldown
-from siteworks.streaming.ordered import sorted_scan, stream_machine
-from siteworks.streaming.replay import (EVENT_TIME, control_stream, instant_day, run_to_end, table_stream,
-                                        watermarked, with_event_time)
+from siteworks.streaming.ordered import Machine, sorted_scan, stream_machine, waiting_outcomes
+from siteworks.streaming.replay import EVENT_TIME, ROCKSDB, instant_day, run_available, table_stream, with_event_time
 
 SEAT_SCHEMA = ("request_id bigint, session_id bigint, action string, outcome string, email_key string, "
                "requested_at timestamp_ntz")
@@ -28,39 +27,47 @@ QUOTA_SCHEMA = "event_id bigint, user_id bigint, day date, used bigint, exceeded
 
 
 class StreamRun:
-    """Folders of one stream job: input, control (end marker), checkpoint and sink."""
-
-    def __init__(self, spark: SparkSession, input_folder: str, table: str, work: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None):
-        self.spark, self.table, self.work = spark, table, work
-        self.schema = SCHEMAS[table]
-        self.source = table_stream(spark, input_folder, self.schema, glob, max_files_per_trigger)
-        self.control_folder = f"{work}/control"
-        self.control = control_stream(spark, self.control_folder, self.schema)
+    """One stream job's input and its folders for checkpoint and results."""
+
+    def __init__(self, spark: SparkSession, path: str, table: str, work: str, files_per_batch: int = 1000):
+        self.spark = spark
+        self.source = table_stream(spark, path, SCHEMAS[table], files_per_batch)
         self.sink = f"{work}/sink"
         self.checkpoint = f"{work}/checkpoint"
 
-    def events(self, time_column: str) -> DataFrame:
-        """The input rows with their event time ``_et``."""
-        return with_event_time(self.source, time_column)
-
-    def watermarked(self, df: DataFrame, delay: str) -> DataFrame:
-        """``df`` (derived from :meth:`events`) with the watermark and the end-of-input signal."""
-        return watermarked(df, delay, self.control)
+    def events(self, time_column: str, lateness: str) -> DataFrame:
+        """The input rows with their event time and a watermark that waits ``lateness`` for stragglers."""
+        return with_event_time(self.source, time_column, lateness)
 
-    def finish(self, result: DataFrame, time_column: str) -> DataFrame:
-        """Replay everything available, signal the end of input and return the sink.
+    def outcomes(self, rows: DataFrame, keys: list[str], order: list[str], machine: Machine, schema: str,
+                 direct: DataFrame | None = None) -> DataFrame:
+        """What ``machine`` says of every row so far; ``direct`` are outcomes that need no state.
 
-        After the signal the watermark is past every event, so the replay is
-        closed; a live stream runs ``result.writeStream`` on a trigger instead.
+        Outcomes in the sink are final. Those of rows that the watermark hasn't passed follow from what is
+        known now, and become final in a later run.
         """
-        def start():
-            return (result.writeStream.format("parquet").option("path", self.sink)
-                    .option("checkpointLocation", self.checkpoint).outputMode("append")
-                    .trigger(availableNow=True).start())
+        final = stream_machine(rows, keys, order, machine, schema)
+        if direct is not None:
+            final = final.unionByName(direct)
+        writer = final.writeStream.format("parquet").option("path", self.sink).outputMode("append")
+        run_available(self.spark, writer, self.checkpoint, ROCKSDB)
+        waiting = waiting_outcomes(self.spark, self.checkpoint, rows, keys, order, machine, schema)
+        return self.spark.read.schema(final.schema).parquet(self.sink).unionByName(waiting)
+
+    def totals(self, counts: DataFrame, keys: list[str]) -> DataFrame:
+        """The latest row of every group of ``counts``, a streaming aggregate over ``keys``.
+
+        Each micro-batch writes the groups that it changed into a folder with its number. A batch that is
+        repeated after a failure writes the same rows again, which changes nothing.
+        """
+        def write(changed: DataFrame, batch: int) -> None:
+            changed.write.mode("append").parquet(f"{self.sink}/batch={batch}")
 
-        run_to_end(start, self.spark, self.control_folder, self.schema, time_column)
-        return self.spark.read.parquet(self.sink)
+        run_available(self.spark, counts.writeStream.foreachBatch(write).outputMode("update"), self.checkpoint)
+        values = [c for c in counts.columns if c not in keys]
+        written = self.spark.read.schema(StructType([*counts.schema.fields, StructField("batch", LongType())])).parquet(self.sink)
+        return (written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+                .select(*[F.col(f"latest.{c}").alias(c) if c in values else c for c in counts.columns]))
 
 
 # Seat admission -----------------------------------------------------------------
@@ -86,22 +93,20 @@ def seat_admission_batch(requests: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def seat_admission_stream(run: StreamRun, sessions: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Seat outcomes appended to the sink as the watermark passes each request."""
-    rows = run.watermarked(_seat_rows(run.events("requested_at"), sessions), lateness)
-    rows = rows.dropDuplicates(["request_id", EVENT_TIME])
-    out = stream_machine(rows, ["session_id"], ["requested_at", "request_id"], SeatAdmission(), SEAT_SCHEMA)
-    return run.finish(out, "requested_at")
+    """The outcome of every seat request so far."""
+    rows = _seat_rows(run.events("requested_at", lateness), sessions)
+    return run.outcomes(rows, ["session_id"], ["requested_at", "request_id"], SeatAdmission(), SEAT_SCHEMA)
 
 
 # Form views -----------------------------------------------------------------------
 
 def form_view_counters_stream(run: StreamRun, lateness: str = "4 days") -> DataFrame:
-    """Daily view counters per form and page; a day is written once the watermark passes it."""
-    v = run.watermarked(run.events("date_created"), lateness).dropDuplicates(["view_id", EVENT_TIME])
+    """Daily view counters per form and page, open days included."""
+    v = run.events("date_created", lateness).dropDuplicates(["view_id", EVENT_TIME])
     counts = (v.groupBy("form_id", "page_id", F.window(EVENT_TIME, "1 day").alias("w"))
               .agg(F.sum("count").cast("bigint").alias("views"))
               .select("form_id", "page_id", instant_day(F.col("w.start")).alias("day"), "views"))
-    return run.finish(counts, "date_created")
+    return run.totals(counts, ["form_id", "page_id", "day"])
 
 
 def daily_views_batch(views: DataFrame) -> DataFrame:
@@ -118,11 +123,9 @@ def rate_limit_batch(views: DataFrame, limit: int, window_seconds: int = 86400)
 
 def rate_limit_stream(run: StreamRun, limit: int, window_seconds: int = 86400,
                       lateness: str = "4 days") -> DataFrame:
-    v = run.watermarked(run.events("date_created").select("view_id", "form_id", "date_created", EVENT_TIME),
-                        lateness).dropDuplicates(["view_id", EVENT_TIME])
-    out = stream_machine(v, ["form_id"], ["date_created", "view_id"],
-                         RateLimit(limit, window_seconds, "view_id", "form_id", "date_created"), RATE_SCHEMA)
-    return run.finish(out, "date_created")
+    v = run.events("date_created", lateness).select("view_id", "form_id", "date_created", EVENT_TIME)
+    return run.outcomes(v, ["form_id"], ["date_created", "view_id"],
+                        RateLimit(limit, window_seconds, "view_id", "form_id", "date_created"), RATE_SCHEMA)
 
 
 # Poll votes -------------------------------------------------------------------------
@@ -146,10 +149,11 @@ def admit_votes_batch(entries: DataFrame, cooldown_seconds: int, polls: tuple[in
 
 def admit_votes_stream(run: StreamRun, cooldown_seconds: int, polls: tuple[int, int] = (81, 100),
                        lateness: str = "1 day") -> DataFrame:
-    v = run.watermarked(_votes(run.events("date_created"), polls), lateness)
-    out = stream_machine(v, ["form_id", "voter"], ["date_created", "entry_id"], VoteCooldown(cooldown_seconds),
-                         VOTE_SCHEMA)
-    return run.finish(out, "date_created")
+    """Votes without a voter are accepted at once; a voter's state goes when the cooldown ends, so closed polls leave none."""
+    v = _votes(run.events("date_created", lateness), polls)
+    free = v.filter(F.col("voter").isNull()).select("entry_id", "form_id", F.lit(True).alias("accepted"))
+    return run.outcomes(v.filter(F.col("voter").isNotNull()), ["form_id", "voter"], ["date_created", "entry_id"],
+                        VoteCooldown(cooldown_seconds), VOTE_SCHEMA, direct=free)
 
 
 # Translation quota -------------------------------------------------------------------
@@ -159,21 +163,20 @@ def quota_batch(requests: DataFrame, limit: int) -> DataFrame:
     return sorted_scan(r, ["user_id", "day"], ["ts", "event_id"], DailyQuota(limit), QUOTA_SCHEMA)
 
 
-def quota_stream(events: DataFrame, limit: int) -> DataFrame:
-    """Per (user, day) running quota over a stream of (event_id, user_id, ts, bytes, _et)."""
+def quota_stream(run: StreamRun, events: DataFrame, limit: int) -> DataFrame:
+    """Per (user, day) running quota over a stream of (event_id, user_id, ts, bytes) with its event time."""
     r = events.withColumn("day", F.to_date("ts"))
-    return stream_machine(r, ["user_id", "day"], ["ts", "event_id"], DailyQuota(limit), QUOTA_SCHEMA)
+    return run.outcomes(r, ["user_id", "day"], ["ts", "event_id"], DailyQuota(limit), QUOTA_SCHEMA)
 
 
 # Mail log weekly counters ------------------------------------------------------------
 
 def weekly_counts_stream(run: StreamRun, lateness: str = "7 hours") -> DataFrame:
-    """Monday-start weekly event counts, written when the watermark passes each week."""
-    e = run.watermarked(run.events("created_at").select(EVENT_TIME), lateness)
-    weeks = (e.groupBy(F.window(EVENT_TIME, "7 days", "7 days", "4 days").alias("w"))
+    """Monday-start weekly event counts, the current week included."""
+    weeks = (run.events("created_at", lateness).groupBy(F.window(EVENT_TIME, "7 days", "7 days", "4 days").alias("w"))
              .agg(F.count(F.lit(1)).alias("events"))
              .select(instant_day(F.col("w.start")).alias("week_start"), "events"))
-    return run.finish(weeks, "created_at")
+    return run.totals(weeks, ["week_start"])
 
 
 def latest_weeks(weeks: DataFrame, keep: int = 12) -> DataFrame:

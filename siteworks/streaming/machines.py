@@ -41,6 +41,9 @@ class SeatAdmission:
                             "requested_at": pd.to_datetime(rows["requested_at"])})
         return out, seats
 
+    def expires(self, seats: set) -> None:
+        """A confirmed seat counts until it is cancelled."""
+
 
 class RateLimit:
     """The first event opens a window [t, t + window]; an event strictly after its end opens
@@ -64,6 +67,9 @@ class RateLimit:
         out = pd.DataFrame({self.id_col: rows[self.id_col], self.key_col: rows[self.key_col], "outcome": outcomes})
         return out, (opened, n)
 
+    def expires(self, state) -> int | None:
+        return None if state[0] is None else state[0] + self.window + 1
+
 
 class VoteCooldown:
     """Accept a voter's vote when there is no earlier accepted one or ``cooldown`` has passed
@@ -88,6 +94,9 @@ class VoteCooldown:
         out = pd.DataFrame({"entry_id": rows["entry_id"], "form_id": rows["form_id"], "accepted": accepted})
         return out, last
 
+    def expires(self, last) -> int | None:
+        return None if last is None else last + self.cooldown
+
 
 class DailyQuota:
     """Running bytes per (user, day); exceeded only strictly above the limit, reported
@@ -97,11 +106,18 @@ class DailyQuota:
         self.limit = limit
 
     def initial(self):
-        return 0
+        return 0, None
 
-    def step(self, used, rows: pd.DataFrame):
+    def step(self, state, rows: pd.DataFrame):
+        used, ends = state
         running = used + rows["bytes"].astype("int64").cumsum()
         out = pd.DataFrame({"event_id": rows["event_id"], "user_id": rows["user_id"], "day": rows["day"],
                             "used": running, "exceeded": running > self.limit,
                             "reported": running.clip(upper=self.limit)})
-        return out, int(running.iloc[-1]) if len(running) else used
+        if len(rows):
+            used, ends = int(running.iloc[-1]), int(event_micros(rows["day"]).iloc[0]) + 86_400_000_000
+        return out, (used, ends)
+
+    def expires(self, state) -> int | None:
+        """No event of a day comes after its end."""
+        return state[1]

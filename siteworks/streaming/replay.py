@@ -1,38 +1,26 @@
-"""Reading tables as streams and running bounded replays to completion.
-
-A table folder is read as a file stream (one table is selected by a glob
-when several share a folder).  Event-time operators buffer rows until the
-watermark passes them, so a replay of a finite input needs to tell the
-stream that no more rows will come: :func:`run_to_end` runs the query
-``availableNow``, then drops one end-of-input row into a control folder
-that is unioned into the stream.  The row lifts the watermark past every
-real event time and is filtered out right after the watermark, so every
-buffered window and key state is finalized by the next (no-data) batch and
-nothing of the marker reaches the operators.
+"""Reading tables as streams and running them over everything that has arrived.
+
+A table, one Parquet file or a folder of them, is read as a file stream. A run takes all files that are there, a bounded number in each micro-batch, and stops. The
+watermark stays where the data put it, so a later run with the same folder goes on from there and
+counts the rows that were added in between.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-END_OF_INPUT = "9999-12-31 00:00:00"
-EVENT_TIME = "_et"
+EVENT_TIME = "event_time"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def table_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """The files of a table, in the order in which they arrived."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(path))
 
 
 def wall_clock_instant(c: Column) -> Column:
@@ -51,52 +39,21 @@ def instant_day(c: Column) -> Column:
                       F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def with_event_time(stream: DataFrame, column: str) -> DataFrame:
-    """Add the event-time column ``_et`` from a wall-clock column."""
-    return stream.withColumn(EVENT_TIME, wall_clock_instant(F.col(column)))
-
-
-def watermarked(stream: DataFrame, delay: str, control: DataFrame | None = None) -> DataFrame:
-    """Set the watermark on ``_et``; with a ``control`` stream, its end-of-input rows are
-    unioned in (as all-null rows of the stream's columns with ``_et`` at the end of input),
-    advance the watermark, and are dropped right after it.
+def with_event_time(stream: DataFrame, column: str, lateness: str) -> DataFrame:
+    """Add the event-time column from a wall-clock column, with a watermark ``lateness`` behind it.
 
-    The union sits directly under the watermark, after the operator's own filters, so
-    no filter pushed down by the optimizer can remove the end-of-input row; the filter
-    that drops it reads the event-time column and therefore stays above the watermark.
+    Rows without a time have no place in the order of events and are left out.
     """
-    s = stream
-    end = wall_clock_instant(F.lit(END_OF_INPUT).cast("timestamp_ntz"))
-    if control is not None:
-        marker = control.select(*[(end if f.name == EVENT_TIME else F.lit(None).cast(f.dataType)).alias(f.name)
-                                  for f in stream.schema.fields])
-        s = s.unionByName(marker)
-    s = s.withWatermark(EVENT_TIME, delay)
-    return s if control is None else s.filter(F.col(EVENT_TIME) < end)
-
-
-def control_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    os.makedirs(folder, exist_ok=True) if "://" not in folder else None
-    return spark.readStream.schema(schema).parquet(folder)
-
-
-def write_end_marker(spark: SparkSession, folder: str, schema: StructType, time_column: str) -> None:
-    """One row with every column null except ``time_column`` = end of input."""
-    row = spark.createDataFrame([], schema).unionByName(
-        spark.range(1).select(*[(F.lit(END_OF_INPUT).cast("timestamp_ntz") if f.name == time_column
-                                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]))
-    row.coalesce(1).write.mode("append").parquet(folder)
-
-
-def run_to_end(start: Callable[[], StreamingQuery], spark: SparkSession, control_folder: str,
-               schema: StructType, time_column: str) -> None:
-    """Run a query over everything available, then signal end of input and finish."""
-    q = start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    write_end_marker(spark, control_folder, schema, time_column)
-    q = start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    return stream.where(F.col(column).isNotNull()).withColumn(EVENT_TIME, wall_clock_instant(F.col(column))).withWatermark(EVENT_TIME, lateness)
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, provider: str | None = None) -> None:
+    """Process everything that has arrived since the last run with this checkpoint, and stop."""
+    before = spark.conf.get(STATE_PROVIDER)
+    try:
+        if provider:
+            spark.conf.set(STATE_PROVIDER, provider)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+    query.awaitTermination()

@@ -83,7 +83,7 @@ def test_seats_never_exceed_capacity(requests, capacity):
 @given(st.lists(st.integers(0, 500), max_size=30), st.integers(0, 2000))
 def test_quota_running_sum(sizes, limit):
     rows = pd.DataFrame({"event_id": range(len(sizes)), "user_id": 1, "day": dt.date(2025, 1, 1), "bytes": sizes})
-    out, used = DailyQuota(limit).step(0, rows)
+    out, (used, _) = DailyQuota(limit).step(DailyQuota(limit).initial(), rows)
     total = 0
     for s, u, ex, rep in zip(sizes, out["used"], out["exceeded"], out["reported"]):
         total += s

@@ -1,45 +1,66 @@
 import datetime as dt
-import os
+import functools
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from siteworks.plans import stream_jobs as sj
 from siteworks.sources.schemas import SCHEMAS
 from siteworks.sources.tables import Tables
-from siteworks.streaming import jobs
+from siteworks.streaming import jobs, ordered
 from tests.oracle import assert_matches_sql, rows_of
 
 
 def _split(spark, location, table, parts):
-    """Write a table as several files in arrival order so a stream sees several micro-batches."""
+    """A table as several files in arrival order, so a stream sees several micro-batches."""
     folder = tempfile.mkdtemp(prefix=f"stream-{table}-")
-    df = spark.read.schema(SCHEMAS[table]).parquet(f"{location}/{table}.parquet")
-    n = df.count()
-    with_pos = df.withColumn("_pos", F.monotonically_increasing_id())
-    # monotonically increasing ids follow file order within the single input file
-    bounds = [int(n * i / parts) for i in range(parts + 1)]
-    ranked = with_pos.withColumn("_r", F.row_number().over(Window.orderBy("_pos")))
-    for i in range(parts):
-        (ranked.filter((F.col("_r") > bounds[i]) & (F.col("_r") <= bounds[i + 1])).drop("_pos", "_r")
-         .coalesce(1).write.parquet(f"{folder}/part{i:03d}"))
+    # Increasing ids follow the file's order.
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{location}/{table}.parquet").withColumn("_pos", F.monotonically_increasing_id())
+    ranked = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy("_pos")))
+    for i in range(1, parts + 1):
+        ranked.filter(F.col("_part") == i).drop("_pos", "_part").coalesce(1).write.parquet(f"{folder}/part{i:03d}")
     return folder
 
 
-def _nested(folder):
-    return [os.path.join(folder, d) for d in sorted(os.listdir(folder))]
-
-
-def test_seat_stream_equals_batch(spark, sf001):
-    folder = _split(spark, sf001, "seat_requests", 4)
-    sessions = Tables(spark, sf001)["class_sessions"]
-    run = jobs.StreamRun(spark, folder, "seat_requests", tempfile.mkdtemp(), max_files_per_trigger=1)
-    run.source = spark.readStream.schema(SCHEMAS["seat_requests"]).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", "true").parquet(folder)
-    got = jobs.seat_admission_stream(run, sessions).select("request_id", "outcome")
-    want = jobs.seat_admission_batch(Tables(spark, sf001)["seat_requests"], sessions).select("request_id", "outcome")
-    assert rows_of(got) == rows_of(want)
+JOBS = {
+    "seat_requests": (lambda run, t: jobs.seat_admission_stream(run, t["class_sessions"]),
+                      lambda t: jobs.seat_admission_batch(t["seat_requests"], t["class_sessions"])),
+    "form_views": (lambda run, t: jobs.rate_limit_stream(run, 10), lambda t: jobs.rate_limit_batch(t["form_views"], 10)),
+    "form_entries": (lambda run, t: jobs.admit_votes_stream(run, 3600), lambda t: jobs.admit_votes_batch(t["form_entries"], 3600)),
+    "mail_events": (lambda run, t: jobs.latest_weeks(jobs.weekly_counts_stream(run)), lambda t: jobs.weekly_counts_batch(t["mail_events"])),
+}
+
+
+@pytest.mark.parametrize("table", [*JOBS, "daily"])
+def test_later_runs_count_what_was_added(spark, sf001, table, monkeypatch):
+    """Two files, then two more after the first run has finished, each a micro-batch; chunks of waiting rows are small."""
+    monkeypatch.setattr(jobs, "stream_machine", functools.partial(ordered.stream_machine, chunk_rows=50))
+    stream, batch = JOBS.get(table) or (lambda run, t: jobs.form_view_counters_stream(run), lambda t: jobs.daily_views_batch(t["form_views"]))
+    table = "form_views" if table == "daily" else table
+    parts, live, work = _split(spark, sf001, table, 4), tempfile.mkdtemp(prefix="stream-live-"), tempfile.mkdtemp()
+    for added in (("part001", "part002"), ("part003", "part004")):
+        for part in added:
+            shutil.copytree(f"{parts}/{part}", f"{live}/{part}")
+        tables = {name: Tables(spark, sf001)[name] for name in ("class_sessions", table)}
+        tables[table] = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(live)
+        got = stream(jobs.StreamRun(spark, live, table, work, files_per_batch=1), tables)
+        want = batch(tables)
+        assert rows_of(got) == rows_of(want.select(*got.columns))
+
+
+def test_closed_polls_leave_no_state(spark):
+    vote = lambda i, minute, poll, ip: (i, "poll", None, poll, False, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=minute), None, [("_user_ip", ip)])
+    rows = [vote(1, 0, 81, "192.0.2.1"), vote(2, 5, 81, "192.0.2.1"), vote(3, 5, 82, "192.0.2.2"), vote(4, 9000, 83, "192.0.2.3")]
+    folder, work = tempfile.mkdtemp(prefix="stream-votes-"), tempfile.mkdtemp()
+    for i, part in enumerate((rows[:3], rows[3:])):
+        spark.createDataFrame(part, SCHEMAS["form_entries"]).coalesce(1).write.parquet(f"{folder}/{i}")
+    got = jobs.admit_votes_stream(jobs.StreamRun(spark, folder, "form_entries", work, files_per_batch=1), 3600)
+    assert {r.entry_id: r.accepted for r in got.collect()} == {1: True, 2: False, 3: True, 4: True}
+    state = lambda name: spark.read.format("statestore").option("path", f"{work}/checkpoint").option("stateVarName", name).load()
+    assert state("settled").count() == 0 and [r.key.form_id for r in state("waiting").collect()] == [83]
 
 
 def test_view_counters_stream_equals_sql(spark, sf001):
@@ -84,51 +105,10 @@ def test_vote_cooldown_vector(spark):
     assert [got[1], got[2], got[3]] == [True, False, True]
 
 
-def test_seat_stream_restart_adds_nothing_twice(spark, sf001):
-    folder = _split(spark, sf001, "seat_requests", 3)
-    sessions = Tables(spark, sf001)["class_sessions"]
+def test_jobs_go_on_in_their_folder(spark, sf001):
     work = tempfile.mkdtemp()
-    parts = _nested(folder)
-    live = tempfile.mkdtemp(prefix="stream-live-")
-
-    def run_once():
-        run = jobs.StreamRun(spark, live, "seat_requests", work)
-        run.source = spark.readStream.schema(SCHEMAS["seat_requests"]).option("recursiveFileLookup", "true") \
-            .parquet(live)
-        return run
-
-    os.rename(parts[0], os.path.join(live, "p0"))
-    run = run_once()
-    # The first run sees the first file only and stops without the end-of-input signal.
-    rows = run.watermarked(jobs._seat_rows(run.events("requested_at"), sessions), "2 days")
-    out = jobs.stream_machine(rows.dropDuplicates(["request_id", "_et"]), ["session_id"], ["requested_at", "request_id"],
-            jobs.SeatAdmission(), jobs.SEAT_SCHEMA)
-    s = (out.writeStream.format("parquet").option("path", run.sink).option("checkpointLocation", run.checkpoint)
-         .trigger(availableNow=True).start())
-    s.awaitTermination()
-    for i, p in enumerate(parts[1:], 1):
-        os.rename(p, os.path.join(live, f"p{i}"))
-    got = jobs.seat_admission_stream(run_once(), sessions).select("request_id", "outcome")
-    want = jobs.seat_admission_batch(Tables(spark, sf001)["seat_requests"], sessions).select("request_id", "outcome")
-    assert rows_of(got) == rows_of(want)
-
-
-def _split_run(spark, location, table, parts):
-    folder = _split(spark, location, table, parts)
-    run = jobs.StreamRun(spark, folder, table, tempfile.mkdtemp(), max_files_per_trigger=1)
-    run.source = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", "true").parquet(folder)
-    return run
-
-
-def test_view_counters_over_many_batches_equal_batch(spark, sf001):
-    got = jobs.form_view_counters_stream(_split_run(spark, sf001, "form_views", 5))
-    assert rows_of(got) == rows_of(jobs.daily_views_batch(Tables(spark, sf001)["form_views"]))
-
-
-def test_rate_limit_over_many_batches_equals_batch(spark, sf001):
-    got = jobs.rate_limit_stream(_split_run(spark, sf001, "form_views", 4), 10)
-    assert rows_of(got) == rows_of(jobs.rate_limit_batch(Tables(spark, sf001)["form_views"], 10))
+    first, second = (rows_of(sj.admit_votes_job(spark, sf001, work=work)) for _ in range(2))
+    assert first == second == rows_of(jobs.admit_votes_batch(Tables(spark, sf001)["form_entries"], 3600))
 
 
 def test_streams_do_not_depend_on_session_time_zone(spark, sf001):
