@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,6 @@ def _overlay(value: Column, dtype: T.DataType, default: Any) -> Column:
 
 
 def _json(v: Any) -> str:
-    import json
-
     return json.dumps(v)
 
 
@@ -35,3 +35,40 @@ def decode_json(text: Column, schema: T.StructType, defaults: dict | None = None
 
 def encode_json(value: Column) -> Column:
     return F.to_json(value)
+
+
+def laid_over(default: Any, stored: Any) -> Any:
+    """``stored`` laid over ``default``: members of objects and items of arrays one by one, at every level.
+
+    Any other stored value wins as it is, null included.
+    """
+    if isinstance(default, list) and isinstance(stored, list):
+        return [laid_over(*pair) for pair in zip(default, stored)] + (default[len(stored):] or stored[len(default):])
+    if isinstance(default, dict) and isinstance(stored, dict):
+        return default | {name: laid_over(default[name], value) if name in default else value for name, value in stored.items()}
+    return stored
+
+
+def merge_json(*documents: Column) -> Column:
+    """JSON objects laid over each other, the last on top; text that is no JSON object changes nothing.
+
+    Unlike :func:`decode_json`, this needs no schema. The result is null where no document is an object.
+    """
+    def parsed(text: str | None) -> dict | None:
+        try:
+            value = json.loads(text) if text else None
+        except (ValueError, RecursionError):
+            return None
+        return value if isinstance(value, dict) else None
+
+    def merged(texts: tuple) -> str | None:
+        found = None
+        for value in filter(lambda v: v is not None, map(parsed, texts)):
+            found = value if found is None else laid_over(found, value)
+        return None if found is None else json.dumps(found, ensure_ascii=False, separators=(",", ":"))
+
+    @F.pandas_udf("string")
+    def merge(columns: pd.DataFrame) -> pd.Series:
+        return pd.Series([merged(row) for row in columns.itertuples(index=False, name=None)], dtype=object)
+
+    return merge(F.struct(*[d.alias(f"d{i}") for i, d in enumerate(documents)]))

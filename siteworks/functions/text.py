@@ -31,7 +31,7 @@ def full_trim(c: Column) -> Column:
     removes exactly the maximal edge runs of those tokens, so one anchored
     pattern per side gives the same result in one pass.
     """
-    return F.regexp_replace(F.regexp_replace(c, "^" + EDGE_RUN, ""), EDGE_RUN + "$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^" + EDGE_RUN, ""), EDGE_RUN + r"\z", "")
 
 
 _REFERENCE = re.compile(r"&#(?:[xX]([0-9a-fA-F]+)|([0-9]+));?|&[A-Za-z][A-Za-z0-9]*;?")
@@ -69,7 +69,7 @@ def translatable(c: Column) -> Column:
     """Full trim, then '' when only blanks, digits and punctuation remain after decoding."""
     trimmed = full_trim(c)
     decoded = decode_entities(trimmed)
-    return F.when(decoded.rlike("^" + NON_TEXT_CLASS + "*$"), F.lit("")).otherwise(trimmed)
+    return F.when(decoded.rlike("^" + NON_TEXT_CLASS + r"*\z"), F.lit("")).otherwise(trimmed)
 
 
 def tokens(c: Column) -> Column:

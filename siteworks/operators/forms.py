@@ -204,7 +204,7 @@ def email_pattern_regex(patterns: list[str]) -> str | None:
     if not patterns:
         return None
     parts = [".*".join(re.escape(piece) for piece in p.split("*")) for p in patterns]
-    return "(" + "|".join(parts) + ")$"
+    return "(?s)(" + "|".join(parts) + r")\z"
 
 
 def filter_emails(entries: DataFrame, patterns: list[str], mode: str) -> DataFrame:

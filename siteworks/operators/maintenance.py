@@ -178,7 +178,8 @@ def resolve_customers(contacts: DataFrame, customers: DataFrame, as_of) -> tuple
                             F.col("customer_id")).alias("_s")))
     j = c.join(stored, "email_key", "full_outer")
     name_new = F.col("_c.name")
-    stored_name = F.concat(F.col("_s.first_name"), F.lit(" "), F.col("_s.last_name"))
+    # A name of one word is stored with an empty last name, and must compare equal afterwards.
+    stored_name = F.concat(F.col("_s.first_name"), F.when(F.col("_s.last_name") != "", F.concat(F.lit(" "), F.col("_s.last_name"))).otherwise(F.col("_s.last_name")))
     name_differs = (name_new.isNotNull() & (name_new != "")
                     & ~F.coalesce(name_new == stored_name, F.lit(False)))
     phone_differs = F.col("_c.phone").isNotNull() & ~F.coalesce(F.col("_c.phone") == F.col("_s.phone"), F.lit(False))
@@ -196,7 +197,7 @@ def resolve_customers(contacts: DataFrame, customers: DataFrame, as_of) -> tuple
     first = F.split(F.col("_name"), " ", 2)
     new_rows = numbered.select(
         (F.col("_max") + F.col("_k")).alias("customer_id"), F.lit(None).cast("bigint").alias("user_id"),
-        F.try_element_at(first, F.lit(1)).alias("first_name"), F.try_element_at(first, F.lit(2)).alias("last_name"),
+        F.try_element_at(first, F.lit(1)).alias("first_name"), F.when(F.col("_name").isNotNull(), F.coalesce(F.try_element_at(first, F.lit(2)), F.lit(""))).alias("last_name"),
         F.col("email_key").alias("email"), F.col("_phone").alias("phone"),
         F.lit(None).cast("string").alias("admin_note"), ntz(as_of).alias("created_at"))
     updates = decisions.filter(F.col("action") == "update").select("customer_id", "_name", "_phone")
@@ -205,7 +206,7 @@ def resolve_customers(contacts: DataFrame, customers: DataFrame, as_of) -> tuple
                .withColumn("first_name", F.when(F.col("_name").isNotNull() & (F.col("_name") != ""),
                                                 F.try_element_at(first_u, F.lit(1))).otherwise(F.col("first_name")))
                .withColumn("last_name", F.when(F.col("_name").isNotNull() & (F.col("_name") != ""),
-                                               F.coalesce(F.try_element_at(first_u, F.lit(2)), F.col("last_name")))
+                                               F.coalesce(F.try_element_at(first_u, F.lit(2)), F.lit("")))
                            .otherwise(F.col("last_name")))
                .withColumn("phone", F.coalesce(F.col("_phone"), F.col("phone")))
                .drop("_name", "_phone"))

@@ -221,6 +221,8 @@ def _parse_mail(mid, raw: str) -> tuple:
     except (TypeError, ValueError, OverflowError):
         sent = None
     part = msg.get_body(preferencelist=("plain", "html")) if msg.is_multipart() else msg
+    if part is not None and (part.get_content_maintype() != "text" or part.is_attachment()):
+        part = None  # the mail is only an attachment
     try:
         body = part.get_content() if part is not None else ""
     except LookupError:  # a charset that doesn't exist

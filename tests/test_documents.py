@@ -56,7 +56,8 @@ def test_ingest_mail(spark):
     # Made-up raw messages.
     raw = [(1, "From: Known <k@x.org>\nSubject: =?utf-8?q?Caf=C3=A9?=\nDate: Wed, 01 Jan 2025 10:00:00 +0500\n\nsig\n::\nHello\n"),
            (2, "From: stranger@y.org\nReply-To: K@X.org\nSubject: Hi :: rest\n\nBody::"),
-           (3, "From: nobody@z.org\nSubject: Lost\nContent-Type: text/plain; charset=no-such\n\nText")]
+           (3, "From: nobody@z.org\nSubject: Lost\nContent-Type: text/plain; charset=no-such\n\nText"),
+           (4, "From: nobody@z.org\nSubject: Scan\nContent-Type: application/pdf\nContent-Transfer-Encoding: base64\n\nJVBERg==")]
     msgs = spark.createDataFrame(raw, "message_id bigint, raw string")
     users = spark.createDataFrame([(7, "k@x.org", True)], "user_id bigint, email string, can_publish boolean")
     got = {r.message_id: r for r in docs.ingest_mail(msgs, users).collect()}
@@ -64,6 +65,7 @@ def test_ingest_mail(spark):
     assert got[1].date == dt.datetime(2025, 1, 1, 5, 0)
     assert (got[2].title, got[2].content, got[2].author_id, got[2].status) == ("Hi", "Body", 7, "publish")
     assert (got[3].content, got[3].author_id, got[3].status) == ("Text", 1, "pending")
+    assert (got[4].title, got[4].content) == ("Scan", "")
 
 
 def test_export_csv(spark):

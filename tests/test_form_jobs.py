@@ -65,13 +65,14 @@ def test_filter_emails_modes(spark):
     # Made-up addresses for the test.
     e = _entries(spark, [(1, 1, False, None, None, None, [("email-1", "a@x.invalid")]),
                          (2, 1, False, None, None, None, [("email-1", "OPSteam@example.org")]),
-                         (3, 1, False, None, None, None, [("email-1", "ops@example.org")])])
+                         (3, 1, False, None, None, None, [("email-1", "ops@example.org")]),
+                         (4, 1, False, None, None, None, [("email-1", "a@x.invalid\n")])])
     deny = {r.entry_id: r.blocked for r in forms.filter_emails(e, fj.EMAIL_PATTERNS, "deny").collect()}
     allow = {r.entry_id: r.blocked for r in forms.filter_emails(e, fj.EMAIL_PATTERNS, "allow").collect()}
     none = {r.entry_id: r.blocked for r in forms.filter_emails(e, [], "deny").collect()}
-    assert deny == {1: True, 2: True, 3: False}
-    assert allow == {1: False, 2: False, 3: True}
-    assert none == {1: False, 2: False, 3: False}
+    assert deny == {1: True, 2: True, 3: False, 4: False}
+    assert allow == {1: False, 2: False, 3: True, 4: True}
+    assert none == {1: False, 2: False, 3: False, 4: False}
 
 
 @pytest.mark.parametrize("expr,want", [

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from siteworks.operators import maintenance, query
 from siteworks.plans import maintenance_jobs as mj
+from siteworks.sources.schemas import SCHEMAS
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -48,6 +49,19 @@ def test_cascade_delete_shared_appointment(spark):
     assert again["bookings"].count() == 1 and again["appointments"].count() == 1
 
 
+@pytest.mark.parametrize("name", ["Madonna", "Zoë de Wit", "Anna  Lee"])
+def test_resolved_names_are_kept_the_next_time(spark, name):
+    # A made-up customer and contact for the test.
+    customers = spark.createDataFrame([(1, None, "Anna", "Lee", "a@mail.test", None, None, None)], SCHEMAS["customers"])
+    contacts = spark.createDataFrame([("a@mail.test", name, None, 1, 1), ("new@mail.test", name, None, 1, 2)],
+                                     "email string, name string, phone string, seen_at long, seq long")
+    decisions, upserted = maintenance.resolve_customers(contacts, customers, "2025-01-01")
+    assert sorted(r.action for r in decisions.collect()) == ["insert", "update"]
+    again, same = maintenance.resolve_customers(contacts, upserted, "2025-01-01")
+    assert {r.action for r in again.collect()} == {"keep"}
+    assert {f"{r.first_name} {r.last_name}".rstrip() for r in same.collect()} == {name}
+
+
 def test_upsert_is_idempotent(spark):
     target = spark.createDataFrame([(1, 1, True, "x"), (1, 2, True, "y")],
                                    "agent_id bigint, service_id bigint, available boolean, note string")

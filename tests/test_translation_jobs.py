@@ -53,12 +53,12 @@ def test_translatable_strings_brute_force(spark, sf001):
 
 
 def test_full_trim_idempotent_and_examples(spark):
-    vals = ["  &nbsp; Hello  ", " &nbsp;\t", "a&nbsp;b", " 12.50 €", "&amp;", "— dash", "&eacute;"]
+    vals = ["  &nbsp; Hello  ", " &nbsp;\t", "a&nbsp;b", " 12.50 €", "&amp;", "— dash", "&eacute;", "123\u2028", "a \u0085"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     once = df.select(translatable(F.col("s")).alias("c"))
     twice = once.select(translatable(F.col("c")).alias("c"))
     assert [r.c for r in once.collect()] == [r.c for r in twice.collect()]
-    assert [r.c for r in once.collect()] == ["Hello", "", "a&nbsp;b", "", "", "— dash", "&eacute;"]
+    assert [r.c for r in once.collect()] == ["Hello", "", "a&nbsp;b", "", "", "— dash", "&eacute;", "123\u2028", "a \u0085"]
     assert df.select(full_trim(F.col("s")).alias("c")).collect()[0].c == "Hello"
 
 
