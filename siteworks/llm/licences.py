@@ -10,7 +10,7 @@ examples, and if the window holds enough word pairs of a notice of that family;
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain, groupby
 
 import numpy as np
@@ -80,6 +80,7 @@ class LicenceModel:
     bias: np.ndarray
     least: float = 0.5  # confidence in a family
     least_notice: float = 0.5  # confidence that there is a notice at all
+    telling: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # words of notices that ordinary text lacks
 
     def probabilities(self, h: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Row by row for the windows from ``starts`` to ``ends`` of the words hashed in ``h``; none may be empty."""
@@ -138,7 +139,8 @@ def learn_licences(docs: DataFrame, most_documents: int = 400, most_paragraphs:
 
     Paragraphs that hold most word pairs of a notice aren't taken for ordinary text, and every fifth
     ordinary one is held out. The limit of confidence in a family lets 99 of 100 held-out examples of
-    notices through, that in a notice no held-out ordinary window.
+    notices through, that in a notice no held-out ordinary window. An unknown notice must also hold a
+    word that notices have and ordinary text lacks.
     """
     n = docs.count()
     texts = docs.where(sampled(F.col("doc_id"), min(1.0, most_documents / max(1, n)), 9) & F.col("text").isNotNull())
@@ -165,6 +167,8 @@ def learn_licences(docs: DataFrame, most_documents: int = 400, most_paragraphs:
         w[used] += 8 / len(sparse) * np.add.reduceat((error * scale)[example], first)
         bias += error.mean(axis=0)
     model = LicenceModel(families, w, bias)
+    known = hashed(list(chain.from_iterable(lines_of_words(n)[0] for n in chain.from_iterable(NOTICES.values()))))
+    model.telling = np.setdiff1d(known, hashed(list(chain.from_iterable([*ordinary, *held_out]))))
     held, labels = _examples(held_out, 2)
     ends = np.cumsum([len(w) for w in held])
     p = model.probabilities(hashed(list(chain.from_iterable(held))), np.concatenate([[0], ends[:-1]]), ends)
@@ -193,15 +197,28 @@ def _matched(h: np.ndarray, family: int) -> tuple[float, int, int]:
     return (float(share), int(at[0]), int(at[-1]) + 2) if len(at) else (0.0, 0, len(h) + 1)
 
 
-def notices(texts: list[str], model: LicenceModel) -> list[tuple[int, int, str, float, float]]:
-    """The notices in texts: text, line, family, confidence and overlap; one for each family in a line.
+def _joined(found: list[tuple[int, int, float, float]]) -> list[tuple[int, int, float, float]]:
+    """Windows that touch or overlap, as one each with the highest confidence and overlap."""
+    joined: list[tuple[int, int, float, float]] = []
+    for start, end, *marks in sorted(found):
+        if joined and start <= joined[-1][1]:
+            a, b, *before = joined.pop()
+            start, end, marks = a, max(b, end), map(max, marks, before)
+        joined.append((start, end, *marks))
+    return joined
 
-    Of notices that lie over each other the one stands that is closest to a known wording.
+
+def notices(texts: list[str], model: LicenceModel) -> list[tuple[int, int, int, str, float, float, str]]:
+    """The notices in texts: text, line, first word, family, confidence, overlap and the notice's words.
+
+    Of notices that lie over each other the one stands that is closest to a known wording, and of those
+    equally close the shortest. Neighbouring windows of an unknown wording are one notice.
     """
     lines = [(i, k, w) for i, text in enumerate(texts) for k, w in enumerate(lines_of_words(text)) if w]
     if not lines:
         return []
     sizes = np.array([len(w) for *_, w in lines])
+    line_starts = (np.cumsum(sizes) - sizes).tolist()
     h = hashed(list(chain.from_iterable(w for *_, w in lines)))
     starts, ends = windows(sizes)
     p = model.probabilities(h, starts, ends)
@@ -213,33 +230,43 @@ def notices(texts: list[str], model: LicenceModel) -> list[tuple[int, int, str,
         sure = model.families[family] != UNKNOWN and p[i, family] >= model.least and overlap >= 0.5
         if sure:
             start, end = start + first, start + last
+        if not sure and not np.isin(h[start:end], model.telling).any():
+            continue
         by_line.setdefault(line, []).append((sure, overlap, float(p[i, family]), model.families[family] if sure else UNKNOWN, start, end))
     found = []
     for line, candidates in sorted(by_line.items()):
-        taken, named = [], set()
-        for _, overlap, confidence, family, start, end in sorted(candidates, reverse=True):
-            if all(end <= a or b <= start for a, b in taken):
-                taken.append((start, end))
-                if family not in named:
-                    named.add(family)
-                    found.append((*lines[line][:2], family, confidence, overlap))
+        i, k, words = lines[line]
+        before = line_starts[line]
+        taken = np.zeros(len(words) + 1, bool)
+        unknown = []
+        for sure, overlap, confidence, family, start, end in sorted(candidates, key=lambda c: (not c[0], -c[1], c[5] - c[4], -c[2], c[4])):
+            start, end = start - before, end - before
+            if taken[start:end].any():
+                continue
+            if sure:
+                taken[start:end] = True
+                found.append((i, k, start, family, confidence, overlap, b" ".join(words[start:end]).decode()))
+            else:
+                unknown.append((start, end, confidence, overlap))
+        for start, end, confidence, overlap in _joined(unknown):
+            found.append((i, k, start, UNKNOWN, confidence, overlap, b" ".join(words[start:end]).decode()))
     return found
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """The licence notices of every document: ``doc_id``, ``paragraph`` (from 0), ``family``, ``confidence``, ``overlap``, ``text``.
+    """The licence notices of every document: ``doc_id``, ``paragraph``, ``word``, ``family``, ``confidence``, ``overlap``, ``text``.
 
-    Paragraphs are lines; one with notices of several families gives a row for each. Those without
-    a notice, and documents without text, give no row.
+    Paragraphs are lines, counted from 0 like the words in them; one with several notices gives a row for
+    each. Those without a notice, and documents without text, give no row. ``text`` has the notice's words in
+    lower case, not the whole paragraph.
     """
     def scan(frames):
         for frame in frames:
             frame = frame[frame["text"].notna()]
             for start, end in blocks(map(len, frame["text"]), 1 << 20):
                 part = frame.iloc[start:end]
-                found = [(part["doc_id"].iat[i], k, family, confidence, overlap, part["text"].iat[i].split("\n")[k])
-                         for i, k, family, confidence, overlap in notices(part["text"].to_list(), model)]
-                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "confidence", "overlap", "text"])
+                found = [(part["doc_id"].iat[i], *notice) for i, *notice in notices(part["text"].to_list(), model)]
+                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "word", "family", "confidence", "overlap", "text"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        scan, "doc_id long, paragraph int, family string, confidence double, overlap double, text string")
+        scan, "doc_id long, paragraph int, word int, family string, confidence double, overlap double, text string")

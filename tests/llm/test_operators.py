@@ -214,7 +214,12 @@ def test_licences(spark, sf001):
     story = " ".join(r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id in (3, 5)").collect()).replace("\n", " ")
     story = " ".join(story.split()[:300])
     long = [f"{story} Released under the MIT License. All rights reserved. {story}", f"SPDX-License-Identifier: MIT\n{story}"]
-    assert [x[:3] for x in sorted(licences.notices(long, model))] == [(0, 0, "MIT"), (0, 0, "all-rights-reserved"), (1, 0, "unknown")]
+    assert [(i, family) for i, _, _, family, *_ in sorted(licences.notices(long, model))] == [(0, "MIT"), (0, "all-rights-reserved"), (1, "unknown")]
+    notice = "Released under the MIT License."
+    repeated = f"{notice} {notice} {story} {notice}"
+    found = sorted(licences.notices([repeated], model))
+    places = (0, 5, 10 + len(licences.lines_of_words(story)[0]))
+    assert [x[3] for x in found] == ["MIT"] * 3 and all(abs(x[2] - place) <= 1 and x[6].endswith("under the mit license") for x, place in zip(found, places))
 
 
 def test_weak_labels_recover_accuracies():
