@@ -1,8 +1,7 @@
 """The analytics dashboard: report, daily series and both leaderboards for a current and a
 previous range, over one shared fact table.
 
-The fact DataFrame is built once and every section aggregates it; the
-identical fact subtree lets Spark reuse its exchanges, and the sections
+The facts are written once and every section reads its columns from there. The sections
 are small (one row, one row per day, one row per agent or service), so
 they are nested into a single result row.
 """
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 
 from siteworks.operators import analytics
 from siteworks.plans.booking_reports import CURRENT, PREVIOUS_MONTH
+from siteworks.session import job_folder
+from siteworks.sources.sinks import read_written, write_table
 from siteworks.sources.tables import Tables
 
 
@@ -35,4 +36,5 @@ def analytics_overview(facts: DataFrame, customers: DataFrame, assignments: Data
 def analytics_overview_job(spark: SparkSession, location: str, current=CURRENT, previous=PREVIOUS_MONTH) -> DataFrame:
     t = Tables(spark, location)
     facts = analytics.booking_facts(t["appointments"], t["bookings"], t["assignments"])
+    facts = read_written(spark, write_table(facts, f"{job_folder(spark, 'analytics_overview')}/facts"))
     return analytics_overview(facts, t["customers"], t["assignments"], t["agents"], t["services"], current, previous)

@@ -56,6 +56,19 @@ def feed_item(fmt: str) -> Column:
     raise ValueError(fmt)
 
 
+def _channel(fmt: str) -> Column:
+    """What each format demands to be said of the feed itself, from (_title, _link, _items); its newest item comes first."""
+    title, link, about = F.col("_title"), F.col("_link"), _tag("description", F.col("_title"))
+    if fmt == "atom":
+        return F.concat(_tag("title", title), F.lit('<link rel="alternate" href="'), xml_escape(link), F.lit('"/>'), _tag("id", link),
+                        _tag("updated", F.coalesce(F.col("_items")[0]["updated"], F.lit("1970-01-01T00:00:00Z"))))
+    if fmt == "rdf":
+        places = F.transform("_items", lambda i: F.concat(F.lit('<rdf:li rdf:resource="'), xml_escape(i["link"]), F.lit('"/>')))
+        return F.concat(F.lit('<channel rdf:about="'), xml_escape(link), F.lit('">'), _tag("title", title), _tag("link", link), about,
+                        F.lit("<items><rdf:Seq>"), F.array_join(places, ""), F.lit("</rdf:Seq></items></channel>"))
+    return F.concat(_tag("title", title), _tag("link", link), about)
+
+
 _HEAD = {
     "rss2": ('<?xml version="1.0" encoding="UTF-8"?><rss version="2.0" xmlns:dc="http://purl.org/dc/elements/1.1/">'
              "<channel>", "</channel></rss>"),
@@ -66,9 +79,10 @@ _HEAD = {
 }
 
 
-def feed_documents(rows: DataFrame, formats: list[str], group: str, title: Column, per_page: int = 10) -> DataFrame:
+def feed_documents(rows: DataFrame, formats: list[str], group: str, title: Column, link: Column, per_page: int = 10) -> DataFrame:
     """All items as feeds, newest first: ``format``, ``group``, ``page`` (from 1) and ``document``.
 
+    ``title`` and ``link`` are those of the group's own page on the site; later pages add their number to the link.
     A feed goes on over as many pages of ``per_page`` items as it needs, so a document stays small
     however many items a group has.
     """
@@ -77,12 +91,18 @@ def feed_documents(rows: DataFrame, formats: list[str], group: str, title: Colum
     paged = (ranked.join(first, F.col(group).eqNullSafe(F.col("_g")))
              .withColumn("page", F.floor((F.col("_r") - F.col("_first")) / per_page) + 1))
     items = F.explode(F.array(*[F.struct(F.lit(f).alias("format"), feed_item(f).alias("x")) for f in formats]))
-    docs = (paged.select(group, "page", "_r", title.alias("_t"), items.alias("_i")).groupBy("_i.format", group, "page")
-            .agg(F.array_sort(F.collect_list(F.struct("_r", "_i.x"))).alias("_x"), F.first("_t").alias("_t")))
+    page_link = F.when(F.col("page") == 1, link).otherwise(
+        F.concat(link, F.when(link.contains("?"), "&").otherwise("?"), F.lit("paged="), F.col("page").cast("string")))
+    updated = F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("updated")
+    docs = (paged.select(group, "page", "_r", "link", updated, title.alias("_title"), page_link.alias("_link"), items.alias("_i"))
+            .groupBy("_i.format", group, "page")
+            .agg(F.array_sort(F.collect_list(F.struct("_r", F.coalesce("link", F.lit("")).alias("link"), "updated", "_i.x"))).alias("_items"),
+                 F.first("_title").alias("_title"), F.first("_link").alias("_link")))
+    channel = F.coalesce(*[F.when(F.col("format") == f, _channel(f)) for f in formats])
     head, tail = (F.element_at(F.create_map(*[F.lit(v) for f in formats for v in (f, _HEAD[f][end])]), F.col("format"))
                   for end in (0, 1))
     return docs.select("format", group, "page", F.concat(
-        head, _tag("title", F.col("_t")), F.array_join(F.transform("_x", lambda i: i["x"]), ""), tail).alias("document"))
+        head, channel, F.array_join(F.transform("_items", lambda i: i["x"]), ""), tail).alias("document"))
 
 
 FEED_ITEM_SCHEMA = "doc_id bigint, title string, link string, date string, author string, description string, error string"
@@ -263,12 +283,12 @@ def ingest_mail(messages: DataFrame, users: DataFrame, default_author: int = 1)
 # CSV export ------------------------------------------------------------------------------
 
 def export_csv(df: DataFrame, columns: list[tuple[str, str, str | None]], order: list[Column], path: str) -> DataFrame:
-    """Chosen columns under display headers, dates formatted, in order, written as one CSV
-    file with a header.  ``columns`` is (source column, header, date format or None).  The
-    returned DataFrame is what was written."""
+    """Chosen columns under display headers, dates formatted, written as CSV in numbered parts.
+
+    Each part has the header; read by number, the parts are in ``order``, and no task holds the whole
+    table. ``columns`` is (source column, header, date format or None). Returns what was written."""
     shown = [(F.date_format(F.col(src), fmt) if fmt else F.col(src).cast("string")).alias(head)
              for src, head, fmt in columns]
     out = df.orderBy(*order).select(*shown)
-    # One file in order: an export is read by a person, top to bottom.
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
     return out

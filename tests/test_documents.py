@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ def _rows(spark):
 
 def test_feed_round_trip(spark):
     rows = _rows(spark)
-    d = docs.feed_documents(rows, docs.FEED_FORMATS, "g", F.lit("T"))
+    d = docs.feed_documents(rows, docs.FEED_FORMATS, "g", F.lit("T"), F.lit("https://x.org/?author=1"))
     for fmt in docs.FEED_FORMATS:
         for page, numbers in ((1, range(12, 2, -1)), (2, range(2, 0, -1))):
             one = d.filter((F.col("format") == fmt) & (F.col("page") == page))
@@ -24,10 +25,28 @@ def test_feed_round_trip(spark):
             assert all(i.link.startswith("https://x.org/?p=") and i.error is None for i in items)
 
 
+def test_feeds_have_what_their_formats_demand(spark):
+    link = "https://x.org/?author=1"
+    found = docs.feed_documents(_rows(spark), docs.FEED_FORMATS, "g", F.lit("T"), F.lit(link)).collect()
+    for r in found:
+        root = ET.fromstring(r.document)
+        local = lambda element: element.tag.rsplit("}", 1)[-1]
+        feed = root if r.format == "atom" else root[0]
+        said = {local(e): e.text for e in feed if local(e) not in ("item", "entry")}
+        assert said["title"] == "T" and (r.format == "atom" or local(feed) == "channel")
+        assert said["id" if r.format == "atom" else "link"] == (link if r.page == 1 else f"{link}&paged=2")
+        assert set(said) == {"atom": {"title", "link", "id", "updated"}, "rdf": {"title", "link", "description", "items"}}.get(
+            r.format, {"title", "link", "description"})
+        if r.format == "rdf":
+            assert len(feed.findall(".//{*}li")) == len(root.findall("{*}item")) > 0
+        if r.format == "atom":
+            assert said["updated"] == ("2025-01-12T00:00:00Z" if r.page == 1 else "2025-01-02T00:00:00Z")
+
+
 def test_feeds_with_control_characters_and_without_xml(spark):
     # Deliberately corrupted titles and documents, made up for the test.
     rows = _rows(spark).withColumn("title", F.concat(F.lit("a\x01b\x0b"), F.col("id").cast("string")))
-    d = docs.feed_documents(rows, ["rss2"], "g", F.lit("T")).select(F.col("page").alias("doc_id"), "document")
+    d = docs.feed_documents(rows, ["rss2"], "g", F.lit("T"), F.lit("https://x.org/")).select(F.col("page").alias("doc_id"), "document")
     assert {i.title for i in docs.read_feeds(d).collect()} == {f"ab{n}" for n in range(1, 13)}
     bad = spark.createDataFrame([(1, "<rss><item>"), (2, None)], "doc_id bigint, document string")
     assert all(r.title is None and r.error for r in docs.read_feeds(bad).collect()) and docs.read_feeds(bad).count() == 2
