@@ -114,7 +114,7 @@ def sync_members(current: DataFrame, desired: DataFrame, parent: str, member: st
                  parents: DataFrame | None = None) -> DataFrame:
     """Replace each listed parent's member set with the desired one.
 
-    Members not wanted go, common ones keep their ids (``kept``), new ones
+    Members not wanted go, common ones keep their ids (``kept``; the lowest where a pair is stored twice), new ones
     come without an id (``added``); parents not listed keep every row
     (``unchanged``).  ``parents`` lists parents explicitly (so a parent can
     be listed with an empty desired set); by default the desired parents.
@@ -123,7 +123,8 @@ def sync_members(current: DataFrame, desired: DataFrame, parent: str, member: st
     cur_listed = current.join(listed, parent, "left_semi")
     cur_other = current.join(listed, parent, "left_anti")
     want = desired.select(parent, member).distinct()
-    kept_or_added = (want.join(cur_listed.select(parent, member, member_id), [parent, member], "left")
+    had = cur_listed.groupBy(parent, member).agg(F.min(member_id).alias(member_id))
+    kept_or_added = (want.join(had, [parent, member], "left")
                      .withColumn("status", F.when(F.col(member_id).isNull(), F.lit("added"))
                                  .otherwise(F.lit("kept"))))
     unchanged = cur_other.select(parent, member, member_id).withColumn("status", F.lit("unchanged"))

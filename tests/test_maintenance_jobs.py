@@ -117,3 +117,11 @@ def test_reposition_inserts_new_items_first(spark):
     new = spark.createDataFrame([(3, 9)], "service_id bigint, service_category_id bigint")
     got = {r.service_id: r.position for r in maintenance.reposition(items, moves, new_items=new).collect()}
     assert got == {3: 1, 1: 2, 2: 3}
+
+
+def test_a_pair_that_is_stored_twice_is_kept_once(spark):
+    # Made-up assignments for the test.
+    schema = "appointment_id long, agent_id long, assignment_id long"
+    current = spark.createDataFrame([(1, 5, 12), (1, 5, 11), (2, 5, 13), (2, 5, 14)], schema)
+    got = maintenance.sync_members(current, current.where("appointment_id = 1"), "appointment_id", "agent_id", "assignment_id")
+    assert sorted(map(tuple, got.collect())) == [(1, 5, 11, "kept"), (2, 5, 13, "unchanged"), (2, 5, 14, "unchanged")]
