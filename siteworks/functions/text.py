@@ -7,13 +7,12 @@ NBSP), so the same pattern means the same thing on every engine.
 from __future__ import annotations
 
 import functools
-import html
-import re
+import json
+import zlib
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 # Edge characters trimmed from translatable strings: space, tab, CR, LF, NUL,
 # vertical tab, NBSP, and the literal entity '&nbsp;'.
@@ -34,35 +33,59 @@ def full_trim(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^" + EDGE_RUN, ""), EDGE_RUN + r"\z", "")
 
 
-_REFERENCE = re.compile(r"&#(?:[xX]([0-9a-fA-F]+)|([0-9]+));?|&[A-Za-z][A-Za-z0-9]*;?")
-
-
-def _referenced(match: re.Match) -> str:
-    digits, base = (match[1], 16) if match[1] else (match[2], 10)
-    if not digits:
-        return html.unescape(match[0])
-    digits = digits.lstrip("0")
-    code = int(digits or "0", base) if len(digits) < 8 else 0x110000
-    if 0x80 <= code <= 0x9F:
-        return bytes([code]).decode("cp1252", "ignore") or chr(code)
-    return chr(code) if 0 < code < 0xD800 or 0xDFFF < code < 0x110000 else "\ufffd"
-
-
-def _unescape_batch(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: _REFERENCE.sub(_referenced, v) if isinstance(v, str) else v)
+REFERENCE = r"&#(?:[xX][0-9a-fA-F]+|[0-9]+);?|&[A-Za-z][A-Za-z0-9]*;?"
+NAME_LISTS = 512  # the names are spread over short lists, so a look-up reads about five of them
 
 
 @functools.cache
-def _unescape_udf():
-    return pandas_udf(_unescape_batch, "string")
+def _named_characters() -> str:
+    """The HTML standard's names and, as ``#128`` to ``#159``, the numbers that mean Windows-1252 characters.
+
+    As JSON: a name is in the list that its CRC-32 points to."""
+    numbers = {f"#{n}": bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+    lists = [{} for _ in range(NAME_LISTS)]
+    for name, character in (html5 | numbers).items():
+        lists[zlib.crc32(name.encode()) % NAME_LISTS][name] = character
+    return json.dumps(lists)
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point; U+FFFD for 0, surrogates and numbers beyond the last code point."""
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    # The byte order mark in front keeps the decoder from taking U+FEFF itself for one.
+    data = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")))
+    return F.decode(data, "UTF-32")
+
+
+def _decoded(reference: Column) -> Column:
+    """One character reference decoded; a name without ``;`` may go on with ordinary letters."""
+    body = F.substring(reference, 2, 1 << 30)
+    digits = F.regexp_extract(reference, "^&#[xX]?0*([0-9a-fA-F]*)", 1)
+    short = F.substring(digits, 1, 8)  # eight digits are beyond the last code point already
+    code = F.coalesce(F.when(F.lower(F.substring(body, 2, 1)) == "x", F.conv(short, 16, 10))
+                      .otherwise(F.conv(short, 10, 10)).cast("long"), F.lit(0))
+    numeric = F.startswith(body, F.lit("#"))
+    # Names that need no ';' have two to six letters.
+    names = F.when(numeric, F.array(F.concat(F.lit("#"), code.cast("string")))) \
+        .otherwise(F.array(body, *[F.substring(body, 1, n) for n in range(6, 1, -1)]))
+    lists = F.from_json(F.lit(_named_characters()), "array<map<string,string>>")
+    found = F.get(F.filter(
+        F.transform(names, lambda n: F.struct(n.alias("name"), F.get(lists, (F.crc32(n) % NAME_LISTS).cast("int"))[n].alias("is"))),
+        lambda x: x["is"].isNotNull()), F.lit(0))
+    return (F.when(numeric, F.coalesce(found["is"], _character(code)))
+            .otherwise(F.coalesce(F.concat(found["is"], F.substring(body, F.length(found["name"]) + 1, F.lit(1 << 30))), reference)))
 
 
 def decode_entities(c: Column) -> Column:
     """Decode HTML character references as in text content (the HTML standard's named
     references with longest match, decimal and hex references with the Windows-1252 map
-    for 0x80-0x9F and U+FFFD for invalid code points).  Only values holding '&' go to
-    the Arrow-batched decoder; others pass through in the JVM."""
-    return F.when(c.contains("&"), _unescape_udf()(c)).otherwise(c)
+    for 0x80-0x9F and U+FFFD for invalid code points).
+
+    The text is cut at its references, and each is decoded on its own, so nothing is decoded twice."""
+    between = F.split(c, REFERENCE, -1)
+    references = F.transform(F.regexp_extract_all(c, F.lit(REFERENCE), 0), _decoded)
+    joined = F.array_join(F.zip_with(between, references, lambda text, r: F.concat(text, F.coalesce(r, F.lit("")))), "")
+    return F.when(c.contains("&"), joined).otherwise(c)
 
 
 def translatable(c: Column) -> Column:

@@ -1,9 +1,13 @@
+import html.entities
 import random
+import time
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
+from siteworks.functions.line_diff import edit_runs
+from siteworks.functions.text import decode_entities
 from siteworks.operators import content, trees
 from siteworks.plans import content_jobs as cj
 from tests.oracle import assert_matches_sql
@@ -88,11 +92,11 @@ def test_url_parts_odd_values(spark):
 
 def test_extract_links(spark):
     # A made-up page with every kind of link the extractor must handle.
-    html = ('<html><head><base href="/sub/"><link rel="alternate" type="application/rss+xml" href="f.xml">'
+    page = ('<html><head><base href="/sub/"><link rel="alternate" type="application/rss+xml" href="f.xml">'
             '</head><body><A HREF=" a.html#x ">a</A><a href="javascript:void(0)">j</a><a href="mailto:x@y">m</a>'
             '<a href="#top">t</a><a href="https://other.net/p?feed=1">o</a><a href="a.html">dup</a>'
             '<a href="x&amp;y">e</a></body></html>')
-    df = spark.createDataFrame([(1, "https://site.org/dir/page", html)], "page_id bigint, url string, html string")
+    df = spark.createDataFrame([(1, "https://site.org/dir/page", page)], "page_id bigint, url string, html string")
     got = {r.link: (r.local, r.feed) for r in content.extract_links(df).collect()}
     assert got == {"https://site.org/sub/f.xml": (True, True), "https://site.org/sub/a.html": (True, False),
                    "https://other.net/p?feed=1": (False, True), "https://site.org/sub/x&y": (True, False)}
@@ -117,6 +121,52 @@ def test_lcs_matches_dynamic_programming():
     assert content.lcs_length(list("same"), list("same")) == 4
 
 
+def _rebuilt(runs, old, new):
+    before, after = [], []
+    for kind, i, j, k, m in runs:
+        assert (kind == "copy") == (old[i:j] == new[k:m]) and (j > i or m > k)
+        assert kind in ("copy", {(True, True): "change", (True, False): "delete", (False, True): "add"}[j > i, m > k])
+        before += old[i:j]
+        after += new[k:m]
+    return before, after
+
+
+def test_edit_runs_rebuild_both_sides_with_the_fewest_changes():
+    rnd = random.Random(11)
+    for _ in range(300):
+        old, new = ([rnd.choice("abcd") for _ in range(rnd.randint(0, 14))] for _ in range(2))
+        runs = edit_runs(old, new)
+        assert _rebuilt(runs, old, new) == (old, new)
+        assert sum(r[2] - r[1] for r in runs if r[0] == "copy") == _dp_lcs(old, new)
+        assert all(x[0] != y[0] for x, y in zip(runs, runs[1:]))
+
+
+def test_edit_runs_of_long_unlike_texts():
+    rnd = random.Random(3)
+    old, new = ([str(rnd.randrange(2000)) for _ in range(10_000)] for _ in range(2))
+    start = time.monotonic()
+    runs = edit_runs(old, new)
+    assert time.monotonic() - start < 20
+    assert _rebuilt(runs, old, new) == (old, new)
+
+
+def test_change_runs(spark):
+    pairs = spark.createDataFrame([(1, 2, "a\nb\nc", "a\nx\nc\nd"), (2, 3, None, ""), (3, 4, "same", "same")],
+                                  "old_doc_id bigint, new_doc_id bigint, old_text string, new_text string")
+    got = [tuple(r) for r in content.change_runs(pairs).orderBy("old_doc_id", "run").collect()]
+    assert got == [(1, 2, 1, "copy", 1, 1, ["a"], ["a"]), (1, 2, 2, "change", 2, 2, ["b"], ["x"]),
+                   (1, 2, 3, "copy", 3, 3, ["c"], ["c"]), (1, 2, 4, "add", 4, 4, [], ["d"]),
+                   (2, 3, 1, "copy", 1, 1, [""], [""]), (3, 4, 1, "copy", 1, 1, ["same"], ["same"])]
+    assert content.change_runs(pairs.limit(0)).count() == 0
+
+
+def test_every_named_reference(spark):
+    # The standard's names, each also with letters after it and without its ';'.
+    names = [f"&{n}" for n in html.entities.html5] + [f"&{n.rstrip(';')}zz" for n in html.entities.html5] + ["&#xFEFF;a", None]
+    got = spark.createDataFrame([(n,) for n in names], "s string").select("s", decode_entities(F.col("s")).alias("d")).collect()
+    assert [r.d for r in got] == [n and html.unescape(n) for n in names]
+
+
 def test_flatten_tree_example(spark):
     nodes = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 9)], "id bigint, parent bigint")
     got = [(r.id, r.depth) for r in trees.flatten_tree(nodes).orderBy("position").collect()]
