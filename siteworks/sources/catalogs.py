@@ -1,9 +1,7 @@
 """Gettext catalogs: PO documents written from entry rows, and PO or MO files read back.
 
-Writing renders each entry as a PO block with Column expressions and writes
-one folder per (lang, domain) with ``partitionBy``; the part files of a
-folder concatenate to one valid PO document (entries are independent and
-the header appears once).  Reading scans files with the ``binaryFile``
+Writing renders each entry as a PO block with Column expressions and cuts every
+(lang, domain) into numbered documents of bounded size.  Reading scans files with the ``binaryFile``
 source and parses each in Arrow batches with a small PO/MO reader.
 """
 
@@ -17,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteworks.functions.ordering import global_rank
+
 ENTRY_SCHEMA = ("lang string, domain string, context string, singular string, plural string, "
                 "translations array<string>, flags array<string>, references array<string>")
 
@@ -57,17 +57,21 @@ def po_block(e: Column | None = None) -> Column:
     return F.concat(*[F.coalesce(p, F.lit("")) for p in parts], body)
 
 
-def write_catalogs(entries: DataFrame, folder: str) -> None:
-    """One PO catalog folder per (lang, domain); entries with an empty singular are skipped."""
+def write_catalogs(entries: DataFrame, folder: str, size: int = 5000) -> None:
+    """PO documents of at most ``size`` entries, each with its own header, as
+    ``lang=*/domain=*/part=*``; entries with an empty singular are skipped.
+
+    The parts of a catalog follow one another in order of context and singular.
+    """
     rows = entries.filter(F.col("singular").isNotNull() & (F.col("singular") != ""))
-    blocks = rows.select("lang", "domain", F.lit(1).alias("_k"), po_block().alias("value"))
-    headers = rows.select("lang", "domain").distinct().select(
-        "lang", "domain", F.lit(0).alias("_k"),
-        F.concat(F.lit('msgid ""\nmsgstr ""\n"Content-Type: text/plain; charset=UTF-8\\n"\n"Language: '),
-                 F.col("lang"), F.lit('\\n"\n')).alias("value"))
-    (headers.unionByName(blocks).repartition("lang", "domain", "_k")
-     .sortWithinPartitions("_k").select("lang", "domain", "value")
-     .write.mode("errorifexists").option("lineSep", "\n\n").partitionBy("lang", "domain").text(folder))
+    order = [F.col(c) for c in ("lang", "domain", "context", "singular")]
+    blocks = global_rank(rows, order, "_n").select(
+        "lang", "domain", F.floor((F.col("_n") - 1) / size).alias("part"), F.struct("_n", po_block().alias("text")).alias("_b"))
+    header = F.concat(F.lit('msgid ""\nmsgstr ""\n"Content-Type: text/plain; charset=UTF-8\\n"\n"Language: '),
+                      F.col("lang"), F.lit('\\n"\n'))
+    parts = (blocks.groupBy("lang", "domain", "part").agg(F.sort_array(F.collect_list("_b")).alias("_b"))
+             .select("lang", "domain", "part", F.concat_ws("\n", header, F.col("_b.text")).alias("value")))
+    parts.write.mode("errorifexists").partitionBy("lang", "domain", "part").text(folder)
 
 
 # Reading -------------------------------------------------------------------------
@@ -174,7 +178,7 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_catalogs(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry rows of every PO or MO file under ``folder`` laid out as ``lang=*/domain=*/``.
+    """Entry rows of every PO or MO file under ``folder`` laid out as ``lang=*/domain=*/`` or deeper.
 
     The header entry (empty singular) is kept; callers drop it when they want
     only messages.

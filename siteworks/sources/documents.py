@@ -8,6 +8,7 @@ with the standard library (``xml.etree``, ``email``), and everything around it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from html import escape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -162,16 +163,17 @@ def read_feeds(docs: DataFrame) -> DataFrame:
 
 # OPML -----------------------------------------------------------------------------
 
-OPML_SCHEMA = "doc_id bigint, depth int, category string, name string, url string, target string, feed string, description string"
+OPML_SCHEMA = ("doc_id bigint, depth int, category string, name string, url string, target string, feed string, "
+               "description string, error string")
 
 
 def _parse_opml(doc_id, text: str) -> list[tuple]:
     import xml.etree.ElementTree as ET
 
     try:
-        root = ET.fromstring(text)
-    except ET.ParseError:
-        return []
+        root = ET.fromstring(text or "")
+    except ET.ParseError as error:
+        return [(doc_id, *[None] * 7, str(error))]
     out = []
 
     def walk(el, depth, category):
@@ -179,7 +181,7 @@ def _parse_opml(doc_id, text: str) -> list[tuple]:
             name = o.get("title") or o.get("text") or ""
             url = o.get("htmlUrl") or o.get("url")
             if url or o.get("xmlUrl"):
-                out.append((doc_id, depth, category, name, url, o.get("target"), o.get("xmlUrl"), o.get("description")))
+                out.append((doc_id, depth, category, name, url, o.get("target"), o.get("xmlUrl"), o.get("description"), None))
             walk(o, depth + 1, name if not (url or o.get("xmlUrl")) else category)
 
     body = root.find("body")
@@ -189,21 +191,21 @@ def _parse_opml(doc_id, text: str) -> list[tuple]:
 
 def read_opml(docs: DataFrame) -> DataFrame:
     """One row per link outline at any depth: title beats text, htmlUrl beats url; the
-    nearest enclosing outline without a URL is its category."""
+    nearest enclosing outline without a URL is its category. A document that is no XML gives one
+    row with the reason in ``error``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = [r for d, t in zip(b["doc_id"], b["document"]) for r in _parse_opml(d, t)]
             yield pd.DataFrame(rows, columns=["doc_id", "depth", "category", "name", "url", "target", "feed",
-                                              "description"])
+                                              "description", "error"])
     return docs.select("doc_id", "document").mapInPandas(run, OPML_SCHEMA)
 
 
-def write_opml(links: DataFrame, title: str = "Links") -> DataFrame:
-    """One OPML document: links (category, name, url, target, feed, description, updated)
-    nested under one outline per category; a missing update time is left blank.
+def write_opml(links: DataFrame, title: str = "Links", size: int = 5000) -> DataFrame:
+    """OPML documents (doc_id from 1, document) of at most ``size`` links each, in order of category, name and URL.
 
-    A category's outline is built in its own group, then the categories are
-    joined into the document.
+    Links (category, name, url, target, feed, description, updated) are nested under one outline per category; one
+    that goes on in the next document is opened there again. A missing update time is left blank.
     """
     def attr(name: str, c: Column) -> Column:
         return F.concat(F.lit(f' {name}="'), xml_escape(F.coalesce(c, F.lit(""))), F.lit('"'))
@@ -212,15 +214,15 @@ def write_opml(links: DataFrame, title: str = "Links") -> DataFrame:
     line = F.concat(F.lit("<outline"), attr("text", F.col("name")), attr("type", F.lit("link")),
                     attr("xmlUrl", F.col("feed")), attr("htmlUrl", F.col("url")), attr("target", F.col("target")),
                     attr("description", F.col("description")), attr("updated", updated), F.lit("/>"))
-    cats = (links.groupBy("category")
-            .agg(F.array_sort(F.collect_list(F.struct("name", "url", line.alias("x")))).alias("_l"))
-            .select("category", F.concat(F.lit("<outline"), attr("text", F.col("category")), F.lit(">"),
-                                         F.array_join(F.transform("_l", lambda x: x["x"]), ""),
-                                         F.lit("</outline>")).alias("x")))
-    return cats.agg(F.concat(F.lit(f'<?xml version="1.0"?><opml version="1.0"><head><title>{title}</title></head><body>'),
-                             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("category", "x"))),
-                                                      lambda c: c["x"]), ""),
-                             F.lit("</body></opml>")).alias("document"))
+    numbered = global_rank(links, [F.col("category"), F.col("name"), F.col("url")], "_n")
+    outlines = (numbered.select(F.ceil(F.col("_n") / size).alias("doc_id"), "category", F.struct("_n", line.alias("text")).alias("_l"))
+                .groupBy("doc_id", "category").agg(F.sort_array(F.collect_list("_l")).alias("_l"))
+                .select("doc_id", F.struct(F.col("_l")[0]["_n"].alias("_n"), F.concat(
+                    F.lit("<outline"), attr("text", F.col("category")), F.lit(">"), F.concat_ws("", "_l.text"),
+                    F.lit("</outline>")).alias("text")).alias("_c")))
+    head = f'<?xml version="1.0"?><opml version="1.0"><head><title>{escape(title)}</title></head><body>'
+    return (outlines.groupBy("doc_id").agg(F.sort_array(F.collect_list("_c")).alias("_c"))
+            .select("doc_id", F.concat(F.lit(head), F.concat_ws("", "_c.text"), F.lit("</body></opml>")).alias("document")))
 
 
 # Raw mail ------------------------------------------------------------------------------

@@ -27,6 +27,22 @@ def test_po_write_read_round_trip(spark):
     assert back[("fr_FR", "e", None, "file")].translations == ["fichier", "fichiers"]
 
 
+def test_large_catalogs_are_written_in_parts_with_a_header_each(spark):
+    df = spark.range(25).select(
+        F.when(F.col("id") < 22, "de").otherwise("fr").alias("lang"), F.lit("d").alias("domain"), F.lit(None).cast("string").alias("context"),
+        F.format_string("m%02d", "id").alias("singular"), F.lit(None).cast("string").alias("plural"),
+        F.array(F.format_string("t%02d", "id")).alias("translations"), F.array().cast("array<string>").alias("flags"),
+        F.array().cast("array<string>").alias("references"))
+    folder = tempfile.mkdtemp() + "/po"
+    write_catalogs(df, folder, size=10)
+    files = spark.read.text(folder, wholetext=True).collect()
+    entries = {(f.lang, f.part): [e["singular"] for e in parse_po(f.value)] for f in files}
+    assert entries == {("de", 0): ["", *[f"m{i:02}" for i in range(10)]], ("de", 1): ["", *[f"m{i:02}" for i in range(10, 20)]],
+                       ("de", 2): ["", "m20", "m21"], ("fr", 2): ["", "m22", "m23", "m24"]}
+    assert read_catalogs(spark, folder).filter("singular <> ''").select("singular", "translations").exceptAll(
+        df.select("singular", "translations")).count() == 0
+
+
 def _mo(entries):
     keys = [(k.encode(), v.encode()) for k, v in entries]
     n = len(keys)

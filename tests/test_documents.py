@@ -71,6 +71,20 @@ def test_opml_round_trip(spark):
     assert 'updated=""' in doc.collect()[0].document
 
 
+def test_opml_in_parts(spark):
+    links = spark.range(25).select((F.col("id") % 2).cast("string").alias("category"), F.format_string("n%02d", "id").alias("name"),
+                                   F.lit("https://a.org/?a&b").alias("url"), *[F.lit(None).cast("string").alias(c) for c in
+                                                                         ("target", "feed", "description")],
+                                   F.lit(None).cast("timestamp_ntz").alias("updated"))
+    written = docs.write_opml(links, "News & more", size=10)
+    back = docs.read_opml(written.union(spark.createDataFrame([(9, "<opml>"), (10, None)], "doc_id bigint, document string"))).collect()
+    found = sorted((r.doc_id, r.category, r.name) for r in back if not r.error)
+    expected = sorted((str(i % 2), f"n{i:02}") for i in range(25))
+    assert found == [(i // 10 + 1, *link) for i, link in enumerate(expected)]
+    assert [(r.doc_id, r.url, r.depth) for r in back if r.error] == [(9, None, None), (10, None, None)]
+    assert docs.write_opml(links.limit(0)).count() == 0
+
+
 def test_ingest_mail(spark):
     # Made-up raw messages.
     raw = [(1, "From: Known <k@x.org>\nSubject: =?utf-8?q?Caf=C3=A9?=\nDate: Wed, 01 Jan 2025 10:00:00 +0500\n\nsig\n::\nHello\n"),
