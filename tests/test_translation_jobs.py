@@ -78,10 +78,20 @@ def test_memory_ranks_are_dense(spark, sf001):
     assert all(1 <= r[3] <= 3 for r in rows)
 
 
-@pytest.mark.parametrize("common_df", [1, 2, 5])
-def test_memory_bound_is_exact(spark, sf001, common_df):
+@pytest.mark.parametrize("k", [1, 2, 5, 400])
+def test_memory_is_exact_for_any_number_of_matches(spark, sf001, k):
     d = spark.read.parquet(f"{sf001}/dictionary.parquet").filter(F.col("lang") == "de_DE")
     candidates = d.filter(F.col("status").isin(1, 2)).groupBy("original").agg(F.min("id").alias("candidate_id"))
     probes = d.filter(F.col("status") == 0).select(F.col("original").alias("probe")).distinct()
-    got = translation.translation_memory(probes, candidates, 3, common_df=common_df)
-    assert_matches_sql(got, sf001, tj.TRANSLATION_MEMORY_SQL)
+    got = translation.translation_memory(probes, candidates, k)
+    assert_matches_sql(got, sf001, tj.TRANSLATION_MEMORY_SQL.replace("rank <= 3", f"rank <= {k}"))
+
+
+def test_memory_of_odd_strings(spark):
+    candidates = spark.createDataFrame([(1, "save the file"), (2, "save the page"), (3, "..."), (4, None), (5, "open"), (6, "Save"),
+                                        (7, "save")], "candidate_id bigint, original string")
+    probes = spark.createDataFrame([("save",), ("the the page",), ("",), (None,), ("unheard",)], "probe string")
+    got = [(r.probe, r.candidate_id, r["rank"]) for r in translation.translation_memory(probes, candidates, 3)
+           .orderBy("probe", "rank").collect()]
+    assert got == [("save", 1, 1), ("save", 2, 2), ("save", 6, 3), ("the the page", 2, 1), ("the the page", 1, 2)]
+    assert translation.translation_memory(probes, candidates.limit(0), 3).count() == 0
