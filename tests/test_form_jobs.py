@@ -1,11 +1,12 @@
 import datetime as dt
 import ipaddress
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from siteworks.functions import formulas
-from siteworks.functions.ip import is_address
+from siteworks.functions.ip import format_ip, hex128, is_address, parse_ip
 from siteworks.operators import forms
 from siteworks.plans import form_jobs as fj
 from tests.oracle import assert_matches_sql
@@ -198,3 +199,21 @@ def test_visitor_addresses_match_brute_force(spark, sf001):
         want[r.request_id] = next(((x, name) for name, x in tries if address(x)), (v["remote_addr"], "remote_addr"))
     got = {r.request_id: (r.client_address, r.source) for r in fj.client_ips_job(spark, sf001).collect()}
     assert got == want and {s for _, s in got.values()} == {"cf_connecting_ip", "client_ip", "x_real_ip", "x_forwarded_for", "remote_addr"}
+
+
+def test_addresses_are_read_and_printed_as_by_the_standard_library(spark):
+    rnd = random.Random(5)
+    texts = ["::", "::1", "1::", "::ffff:1.2.3.4", "1:2:3:4:5:6:7.8.9.10", "1::255.0.0.1", "0:0:1:0:0:0:1:0", "0:0:1:0:0:1:0:0",
+             "1:0:2:0:3:0:4:0", "FE80::00aB", " 10.0.0.1\n", "10.0.0.01", "256.1.1.1", "1:2:3", "1::2::3", "::1.2.3", "", "x",
+             "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff", "10:0:0:100:0:0:0:1", None]
+    for _ in range(400):
+        address = ipaddress.IPv6Address(sum(rnd.choice([0, 0, 0, rnd.getrandbits(16), 16]) << 16 * i for i in range(8)))
+        texts += [str(address), address.exploded.upper(), str(ipaddress.IPv4Address(rnd.getrandbits(32)))]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_ip(F.col("t")).alias("p")) \
+        .select("t", "p", hex128(F.col("p")).alias("hex"), format_ip(F.col("p.version"), F.col("p.hi"), F.col("p.lo")).alias("back"))
+    for r in rows.collect():
+        try:
+            a = ipaddress.ip_address(r.t.strip()) if r.t is not None else None
+        except ValueError:
+            a = None
+        assert (r.p and r.p.version, r.hex, r.back) == (a and a.version, a and f"{int(a):032x}", a and str(a)), r.t
