@@ -17,19 +17,20 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteworks.llm.texts import stored
+from siteworks.llm.texts import blocks, stored
 
 # The split pattern that belongs to the rank files of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space in the sense of that pattern. Its search has to remember every place in a run of blanks, so long runs are cut out first.
-_LONG = 1000
-_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
-_MOST_HELD = 160 << 20
-_ENTRY = 160
+_BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANK = re.compile("[%s]{1000,}" % _BLANKS)
+_MOST_TEXT = 32 << 20
 _LEAST_SHARD = 1 << 18
 _STEPS = 1 << 50
 
@@ -47,11 +48,11 @@ def added_tokens(ranks_path: str) -> dict[str, int]:
 
 
 class WordTokenizer:
-    """Byte-level BPE that remembers the ids of words.
+    """Byte-level BPE that encodes each distinct word of many texts once.
 
-    Added tokens such as ``<|endoftext|>`` are found first, and the text between them is encoded.
-    A space between two visible characters always starts a new piece of the split pattern, so a
-    text can be cut there and its words looked up. Texts with other spaces are encoded whole.
+    White space behind another character always starts a new piece of the split pattern, so a text
+    can be cut there and its words looked up. That holds for single blanks and for one empty line;
+    texts with longer runs of blanks or with added tokens such as ``<|endoftext|>`` are encoded whole.
     """
 
     def __init__(self, ranks_path: str, dtype: str = "<u4"):
@@ -63,43 +64,44 @@ class WordTokenizer:
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.dtype = np.dtype(dtype)
         self.added = added_tokens(ranks_path)
-        self.cut = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
-        self.seen: dict[str, bytes] = {}
-        self.held = 0
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one go and cut the ids where the words end."""
-        ids = np.array(self.encoding.encode_ordinary(" " + " ".join(words)), self.dtype)
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        cuts = (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1) * self.dtype.itemsize
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, cuts.tolist()):
-            self.seen[word] = raw[start:end]
-            start = end
-        self.held += _ENTRY * len(words) + 2 * len(raw)
+        added = list(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self.cut = re.compile("|".join(added) or r"(?!)")
+        other = f"[{_BLANKS}]".replace("\t-\r", "\t\v-\r")  # all blanks but the line feed
+        self.whole = "|".join([f"{other}[{_BLANKS}]", f"(?:\n|^){other}", f"{other}$", "\n\n\n", "^\n\n", "\n\n$", "^\n$", *added])
 
     def encode(self, text: str) -> np.ndarray:
         parts, start = [], 0
         for found in self.cut.finditer(text):
-            parts += [self._encode_plain(text[start:found.start()]), np.array([self.added[found[0]]], self.dtype)]
+            parts += [self._encode_whole(text[start:found.start()]), np.array([self.added[found[0]]], self.dtype)]
             start = found.end()
-        rest = self._encode_plain(text[start:])
+        rest = self._encode_whole(text[start:])
         return np.concatenate([*parts, rest]) if parts else rest
 
-    def _encode_plain(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if len(first) >= _LONG or "" in words or first.rstrip() != first or list(map(str.strip, words[:-1])) != words[:-1] or words and words[-1].lstrip() != words[-1]:
-            return self._encode_whole(text)
-        found = list(map(self.seen.get, words))
-        if None in found:
-            if any(len(w) >= _LONG and w not in self.seen for w in words):
-                return self._encode_whole(text)
-            if self.held > _MOST_HELD:
-                self.seen, self.held = {}, 0
-            self._learn([w for w in dict.fromkeys(words) if w not in self.seen])
-            found = map(self.seen.__getitem__, words)
-        head = np.array(self.encoding.encode_ordinary(first), self.dtype).tobytes()
-        return np.frombuffer(head + b"".join(found), self.dtype)
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as bytes; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self.whole)
+        # A line feed stays with the word behind it. One in front of the text keeps its first word apart from those behind a space.
+        lines = pc.binary_join_element_wise("\n", pc.replace_substring(texts.filter(pc.invert(whole)), "\n", " \n"), "")
+        words = pc.split_pattern(lines, " ")
+        found = words.flatten().dictionary_encode()
+        ids = self._encode_words(found.dictionary).take(found.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) if len(ids) else np.zeros(1, np.int64)
+        data, ends = memoryview(ids.buffers()[2] or b""), ends[words.offsets.to_numpy()].tolist()
+        # Without the line feed in front, which is one token.
+        cut = (data[start + self.dtype.itemsize:end].tobytes() for start, end in zip(ends, ends[1:]))
+        return [self.encode(text.as_py()).tobytes() if odd else next(cut) for text, odd in zip(texts, whole.to_pylist())]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in one go and cut the ids where the words end. A space belongs in front of those without a line feed."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        joined = f" {joined}".replace(" \n", "\n")
+        ids = np.array(self.encoding.encode_ordinary(joined), self.dtype)
+        spaces = pc.invert(pc.starts_with(words, "\n")).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + spaces)
+        cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        offsets = np.concatenate([[0], cuts]).astype(np.int64) * self.dtype.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _encode_whole(self, text: str) -> np.ndarray:
         """Encode a text with any spaces. A run of blanks is one piece, but for its last one if a word follows."""
@@ -118,16 +120,20 @@ def _tokenizer(ranks_path: str, dtype: str) -> WordTokenizer:
 
 def tokenized(docs: DataFrame, ranks_path: str, end_id: int, width: int) -> DataFrame:
     """The place of each ``row``, ``doc_id``, ``source``, the token ids (``width`` bytes each, closed by ``end_id``) and their number."""
-    def encode(frames):
+    def encode(batches):
         tokenizer = _tokenizer(ranks_path, f"<u{width}")
         end = np.array([end_id], tokenizer.dtype).tobytes()
-        for frame in frames:
-            ids = [tokenizer.encode(t or "").tobytes() + end for t in frame["text"]]
-            yield pd.DataFrame({"row": frame["row"], "doc_id": frame["doc_id"], "source": frame["source"], "ids": ids,
-                                "doc_tokens": [len(x) // width for x in ids]})
-
-    return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text")
-            .mapInPandas(encode, "row long, doc_id long, source string, ids binary, doc_tokens long"))
+        for batch in batches:
+            for start, stop in blocks(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), _MOST_TEXT):
+                part = batch.slice(start, stop - start)
+                ids = [x + end for x in tokenizer.encode_all(part["text"])]
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], part["doc_id"], part["source"], pa.array(ids, pa.binary()), pa.array([len(x) // width for x in ids], pa.int64())],
+                    ["row", "doc_id", "source", "ids", "doc_tokens"])
+
+    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(encode, "row long, doc_id long, source string, ids binary, doc_tokens long"))
 
 
 def _had(steps: np.ndarray, longest: float, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:

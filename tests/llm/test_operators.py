@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,29 @@ def test_packing_is_an_exact_round_trip(spark, docs):
     assert packing.pack(rows.limit(0)).count() == 0
 
 
+def test_tokenizer_encodes_a_word_once_wherever_lines_break():
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ours = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    marks = ["word", "Zü", "'s", "12.", " ", " ", "\n", "\n\n", "\t", "\u3000", "\x1c", "<|endoftext|>"]
+    rng = np.random.default_rng(1)
+    odd = [None, "", " ", "\n", "\n\n", "a\n", "\na"] + ["".join(rng.choice(marks, rng.integers(1, 9))) for _ in range(5000)]
+    expected = [x.ids for x in plain.encode_batch([t or "" for t in odd], add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode_all(pa.array(odd, pa.string()))] == expected
+
+    class Counting:
+        read, encoding = 0, ours.encoding
+
+        def encode_ordinary(self, text):
+            self.read += len(text)
+            return self.encoding.encode_ordinary(text)
+
+    names = [f"name{i}" for i in range(40)]
+    ours.encoding = Counting()
+    ours.encode_all(pa.array([f"{a}\n{b} {a}" for a in names for b in names]))
+    assert ours.encoding.read <= 2 * sum(len(n) + 1 for n in names)
+
+
 @pytest.mark.parametrize("blank", [" ", "\n", "\t", " \n\u3000", "\x1c"])
 def test_texts_with_a_million_blanks_have_the_same_ids(blank):
     tokenizers = pytest.importorskip("tokenizers")
