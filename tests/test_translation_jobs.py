@@ -1,6 +1,7 @@
 import html
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,24 @@ def test_memory_of_odd_strings(spark):
            .orderBy("probe", "rank").collect()]
     assert got == [("save", 1, 1), ("save", 2, 2), ("save", 6, 3), ("the the page", 2, 1), ("the the page", 1, 2)]
     assert translation.translation_memory(probes, candidates.limit(0), 3).count() == 0
+
+
+def test_memory_is_exact_across_blocks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(translation, "_BLOCK_WORDS", 300)
+    monkeypatch.setattr(translation, "_BLOCK_PROBES", 40)
+    assert_matches_sql(tj.translation_memory_job(spark, sf001), sf001, tj.TRANSLATION_MEMORY_SQL)
+
+
+def test_best_strings_are_found_without_reading_all_that_share_a_common_word():
+    class Counting(np.ndarray):
+        read = 0
+
+        def __getitem__(self, places):
+            Counting.read += np.size(places)
+            return np.asarray(self)[places]
+
+    held = [np.arange(0, 100_000, 5000), np.arange(0, 100_000, 2500), np.arange(0, 100_000, 2), np.arange(100_000)]
+    weights, score = np.array([8.0, 7.0, 2.0, 0.5]), np.zeros(100_001).view(Counting)
+    found, total = translation._best(held, weights, score, 3)
+    assert found.tolist() == [0, 5000, 10_000] and total.tolist() == [17.5] * 3
+    assert Counting.read < 1000 and not np.asarray(score).any()
